@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
-from pyspark.errors import AnalysisException
 
 from docflow.functions import names
 from docflow.operators import documents
+from docflow.sources.tables import read_if_exists
 
 LEDGER_SCHEMA = StructType([
     StructField("pdf_source_file_name", StringType(), False),
@@ -64,12 +64,7 @@ def refuse_nulls(df: DataFrame) -> DataFrame:
 
 
 def _read_existing(spark: SparkSession, location: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(location)
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-            return None
-        raise
+    return read_if_exists(spark, location)
 
 
 def ensure_ledger(spark: SparkSession, location: str) -> DataFrame:

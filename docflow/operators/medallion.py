@@ -156,7 +156,12 @@ def errors_of(checked: DataFrame) -> DataFrame:
 
 
 def expectation_failure_counts(errors: DataFrame) -> DataFrame:
-    return errors.select(F.explode("failed_rules").alias("rule")).groupBy("rule").agg(F.count(F.lit(1)).alias("n_rows"))
+    """Error rows per failed rule; a row failing two rules counts for both.
+
+    ``inline`` over structs, unlike ``explode`` of the bare array, keeps the
+    optimizer from copying the whole typing expression into the generator."""
+    rules = F.transform("failed_rules", lambda r: F.struct(r.alias("rule")))
+    return errors.select(F.inline(rules)).groupBy("rule").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def _known_hours_total() -> Column:

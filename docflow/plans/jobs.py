@@ -2,16 +2,25 @@
 
 ``base_dir`` holds ``timesheet_docs``, ``export_files``, ``processing_ledger`` and
 ``pages`` as Parquet. Read-only jobs return a lazy DataFrame; jobs that write
-(exports, ledger appends, layer tables) are in :mod:`docflow.plans.runs` and write
-under a fresh folder of the shared work folder.
+(exports, ledger appends, layer tables) run :mod:`docflow.plans.runs` under a fresh
+folder of the shared work folder and return the rows they stored.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from docflow.operators import documents, ledger, medallion, naming, records, tables
+from docflow.functions import frames
+from docflow.operators import documents, export, ledger, medallion, naming, records, tables
+from docflow.plans import runs
+from docflow.session import new_run_dir
+from docflow.sources import files
 from docflow.sources import tables as src
+from docflow.sources.tables import store
+from docflow.streaming import layers
+
+EXPORT_FILES_SCHEMA = "path string, modification_time timestamp, length bigint, payload string"
 
 
 def _paired(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -277,7 +286,7 @@ def silver_expectations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def silver_fill_nulls(spark: SparkSession, base_dir: str) -> DataFrame:
     typed = medallion.expectations(medallion.standardize(medallion.payload_fields(_bronze(spark, base_dir))))
-    return medallion.fill_missing(typed.filter("size(failed_rules) = 0"))
+    return medallion.fill_missing(frames.keep_rows(typed, F.size("failed_rules") == 0))
 
 
 def silver_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -302,3 +311,135 @@ def worker_week_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_hours_from_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return medallion.monthly_hours_from_records(records.extract_records(_paired(spark, base_dir)))
+
+
+# Exports and ledger runs. Each writes under a fresh folder of the shared work
+# folder (``spark.checkpoint.dir``), never into the input tables.
+
+def _records(spark: SparkSession, base_dir: str) -> DataFrame:
+    return records.extract_records(_paired(spark, base_dir))
+
+
+def assign_formats(spark: SparkSession, base_dir: str) -> DataFrame:
+    return export.assign_formats(_records(spark, base_dir)).select("path", "output_file_format")
+
+
+def output_file_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    return export.reference_output_names(export.assign_formats(_records(spark, base_dir)))
+
+
+def render_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    return export.render_as(_records(spark, base_dir), "json")
+
+
+def render_xml(spark: SparkSession, base_dir: str) -> DataFrame:
+    return export.render_as(_records(spark, base_dir), "xml")
+
+
+def render_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    return export.render_as(_records(spark, base_dir), "csv")
+
+
+def _export(spark: SparkSession, base_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "export")
+    paired = runs.stored_pairs(src.timesheet_docs(spark, base_dir), f"{run}/work")
+    return runs.export_flat_files(records.extract_records(paired), f"{run}/outputs", f"{run}/work")
+
+
+def export_flat_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _export(spark, base_dir)
+
+
+def split_export_failures(spark: SparkSession, base_dir: str) -> DataFrame:
+    return export.split_export_failures(_export(spark, base_dir))
+
+
+def export_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return export.export_summary(_export(spark, base_dir))
+
+
+def write_named_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "named-files")
+    rows = export.export_rows(_records(spark, base_dir)).select("path", "output_file_name", "payload")
+    return store(files.write_named_files(rows, f"{run}/outputs"), f"{run}/status")
+
+
+def _ledger_copy(spark: SparkSession, base_dir: str, run: str) -> str:
+    """A copy of the given ledger in the run folder, so appends never touch the input."""
+    location = f"{run}/ledger"
+    store(_ledger(spark, base_dir), location)
+    return location
+
+
+def reconcile_ledger_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "reconcile")
+    location = _ledger_copy(spark, base_dir, run)
+    return runs.reconcile_ledger_run(src.timesheet_docs(spark, base_dir), src.export_files(spark, base_dir),
+                                     location, f"{run}/work")
+
+
+def append_ledger_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "append")
+    location = _ledger_copy(spark, base_dir, run)
+    runs.reconcile_ledger_run(src.timesheet_docs(spark, base_dir), src.export_files(spark, base_dir), location, f"{run}/work")
+    return ledger.read_ledger(spark, location)
+
+
+def incremental_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "incremental")
+    location = _ledger_copy(spark, base_dir, run)
+    return runs.incremental_run(src.timesheet_docs(spark, base_dir), src.export_files(spark, base_dir).select("path"),
+                                location, f"{run}/outputs", f"{run}/work")
+
+
+def full_refresh_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "full-refresh")
+    return runs.full_refresh_run(src.timesheet_docs(spark, base_dir), f"{run}/outputs", f"{run}/ledger", f"{run}/work")
+
+
+# Bronze, Silver and Gold as tables.
+
+def _layers(spark: SparkSession, name: str) -> tuple[runs.LayerTables, str]:
+    run = new_run_dir(spark, name)
+    return runs.LayerTables(f"{run}/tables"), f"{run}/work"
+
+
+def bronze_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    tables_, _ = _layers(spark, "bronze")
+    return runs.bronze_load(src.export_files(spark, base_dir), tables_)
+
+
+def silver_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    tables_, work = _layers(spark, "silver")
+    runs.bronze_load(src.export_files(spark, base_dir), tables_)
+    return runs.silver_load(spark, tables_, work)
+
+
+def medallion_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    tables_, work = _layers(spark, "medallion")
+    return runs.medallion_refresh(src.export_files(spark, base_dir), tables_, work)
+
+
+def gold_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    return medallion_refresh(spark, base_dir)
+
+
+def gold_yearly(spark: SparkSession, base_dir: str) -> DataFrame:
+    tables_, work = _layers(spark, "medallion")
+    runs.medallion_refresh(src.export_files(spark, base_dir), tables_, work)
+    return spark.read.parquet(tables_.gold_yearly)
+
+
+def bronze_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    tables_, work = _layers(spark, "bronze-stream")
+    listing = layers.listing_stream(spark, src.table_path(base_dir, "export_files"), EXPORT_FILES_SCHEMA)
+    layers.run_bronze_stream(listing, tables_, f"{work}/checkpoint-bronze")
+    return spark.read.parquet(tables_.bronze)
+
+
+def silver_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    tables_, work = _layers(spark, "silver-stream")
+    listing = layers.listing_stream(spark, src.table_path(base_dir, "export_files"), EXPORT_FILES_SCHEMA)
+    layers.run_bronze_stream(listing, tables_, f"{work}/checkpoint-bronze")
+    layers.run_silver_stream(spark, tables_, f"{work}/checkpoint-silver", f"{work}/silver")
+    return spark.read.parquet(tables_.silver)

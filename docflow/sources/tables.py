@@ -38,3 +38,24 @@ def pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "orders")
+
+
+def read_if_exists(spark: SparkSession, location: str) -> DataFrame | None:
+    """The Parquet table at ``location``, or None when nothing is there yet."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.parquet(location)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+            return None
+        raise
+
+
+def store(df: DataFrame, location: str, mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` as Parquet at ``location`` (one job) and return the stored table.
+
+    Used to cut lineage: later actions read the stored rows instead of recomputing
+    them, so a lost executor never re-runs the upstream work."""
+    df.write.mode(mode).parquet(location)
+    return df.sparkSession.read.parquet(location)
