@@ -184,3 +184,29 @@ def with_pairs(parsed: DataFrame) -> DataFrame:
 def document_pairs(docs: DataFrame) -> DataFrame:
     """Documents with ``filename``, ``ok``, ``elements`` and ``pairs`` columns."""
     return with_pairs(with_parsed(docs)).withColumn("filename", names.record_name("path"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating what
+# the listing queries return; the tests compare each query with it.
+
+PDF_SOURCES_SQL = """
+SELECT path, regexp_extract(path, '([^/]*)$', 1) AS name FROM timesheet_docs
+WHERE ends_with(regexp_extract(path, '([^/]*)$', 1), '.pdf')
+"""
+
+SOURCE_FILE_NAMES_SQL = """
+SELECT path, CASE WHEN ends_with(regexp_extract(path, '([^/]*)$', 1), '.pdf')
+                  THEN regexp_extract(path, '([^/]*)$', 1) ELSE '' END AS filename
+FROM timesheet_docs
+"""
+
+DECODE_FAILURES_SQL = """
+SELECT path, length, modification_time,
+       CASE WHEN length = 0 THEN 'empty_file'
+            WHEN decode_error IS NOT NULL THEN 'decoder_error'
+            WHEN parsed_content IS NULL THEN 'no_output'
+            ELSE 'invalid_json' END AS reason,
+       left(decode_error, 500) AS message
+FROM timesheet_docs
+WHERE decode_error IS NOT NULL OR parsed_content IS NULL OR NOT json_valid(parsed_content)
+"""

@@ -310,3 +310,132 @@ def orphan_outputs(docs: DataFrame, outputs: DataFrame) -> DataFrame:
     src = documents.pdf_sources(docs).select(F.md5("name").alias("h")).distinct()
     orphans = _join_keyed(outs, src, "h", "left_anti", {})
     return orphans.select("path", "name", names.match_key("name").alias("match_key"), "format")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating what
+# the ledger reports return; the tests compare each report with it.
+
+_CURRENT_STATE_CTE = """
+WITH ranked AS (
+  SELECT *,
+    count(*) OVER (PARTITION BY pdf_source_file_name) AS n_rows,
+    row_number() OVER (PARTITION BY pdf_source_file_name
+      ORDER BY processing_timestamp DESC, (is_processed = 'Y') DESC,
+               output_file_name DESC NULLS LAST, error_message DESC NULLS LAST,
+               output_file_format DESC NULLS LAST) AS rn
+  FROM processing_ledger),
+current_state AS (
+  SELECT pdf_source_file_name, is_processed, output_file_name, output_file_format,
+         processing_timestamp, error_message, n_rows
+  FROM ranked WHERE rn = 1)
+"""
+
+CURRENT_STATE_SQL = _CURRENT_STATE_CTE + "SELECT * FROM current_state"
+
+LEDGER_REPORT_SQL = _CURRENT_STATE_CTE + """
+SELECT count(*) AS n_sources,
+       count(*) FILTER (WHERE is_processed = 'Y') AS n_processed,
+       count(*) FILTER (WHERE is_processed = 'N') AS n_pending,
+       count(*) FILTER (WHERE is_processed = 'Y' AND output_file_format = 'json') AS n_json,
+       count(*) FILTER (WHERE is_processed = 'Y' AND output_file_format = 'xml') AS n_xml,
+       count(*) FILTER (WHERE is_processed = 'Y' AND output_file_format = 'csv') AS n_csv
+FROM current_state
+"""
+
+STATUS_COUNTS_SQL = """
+SELECT is_processed, count(*) AS count FROM processing_ledger
+GROUP BY is_processed ORDER BY is_processed
+"""
+
+STATUS_BY_FORMAT_SQL = """
+SELECT is_processed, output_file_format, count(*) AS count FROM processing_ledger
+GROUP BY is_processed, output_file_format
+ORDER BY is_processed NULLS FIRST, output_file_format NULLS FIRST
+"""
+
+FAILED_DOCUMENTS_SQL = """
+SELECT pdf_source_file_name, error_message, processing_timestamp
+FROM processing_ledger WHERE is_processed = 'N'
+"""
+
+FIRST_PROCESSED_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY processing_timestamp, pdf_source_file_name,
+         output_file_name NULLS FIRST, output_file_format NULLS FIRST, error_message NULLS FIRST) AS INTEGER) AS rank,
+       pdf_source_file_name, output_file_name, output_file_format, processing_timestamp
+FROM processing_ledger WHERE is_processed = 'Y'
+ORDER BY rank LIMIT 10
+"""
+
+DUPLICATE_APPENDS_SQL = """
+SELECT pdf_source_file_name, is_processed, output_file_name, output_file_format,
+       processing_timestamp, error_message, count(*) AS n_copies
+FROM processing_ledger
+GROUP BY pdf_source_file_name, is_processed, output_file_name, output_file_format,
+         processing_timestamp, error_message
+HAVING count(*) >= 2
+"""
+
+PENDING_DOCUMENTS_SQL = """
+WITH src AS (
+  SELECT path, regexp_extract(path, '([^/]*)$', 1) AS name FROM timesheet_docs)
+SELECT s.path, s.name,
+       (SELECT count(*) FROM processing_ledger l
+        WHERE l.pdf_source_file_name = s.name AND l.is_processed = 'N') AS n_failures
+FROM src s
+WHERE ends_with(s.name, '.pdf')
+  AND NOT EXISTS (SELECT 1 FROM processing_ledger l
+                  WHERE l.pdf_source_file_name = s.name AND l.is_processed = 'Y')
+"""
+
+MISSING_OUTPUT_FILES_SQL = _CURRENT_STATE_CTE + """
+SELECT pdf_source_file_name, output_file_name, processing_timestamp
+FROM current_state c
+WHERE is_processed = 'Y'
+  AND NOT EXISTS (SELECT 1 FROM export_files e
+                  WHERE regexp_extract(e.path, '([^/]*)$', 1) = c.output_file_name)
+"""
+
+LEDGER_MISSING_SOURCES_SQL = _CURRENT_STATE_CTE + """
+SELECT pdf_source_file_name, is_processed, processing_timestamp
+FROM current_state c
+WHERE NOT EXISTS (SELECT 1 FROM timesheet_docs d
+                  WHERE regexp_extract(d.path, '([^/]*)$', 1) = c.pdf_source_file_name)
+"""
+
+LIST_FILES_SQL = """
+SELECT 'source' AS folder, path, regexp_extract(path, '([^/]*)$', 1) AS name, length FROM timesheet_docs
+UNION ALL
+SELECT 'output' AS folder, path, regexp_extract(path, '([^/]*)$', 1) AS name, length FROM export_files
+"""
+
+OUTPUT_COUNTS_SQL = """
+WITH f AS (
+  SELECT CASE WHEN ends_with(path, '.xml') THEN 'xml' WHEN ends_with(path, '.json') THEN 'json'
+              WHEN ends_with(path, '.txt') THEN 'txt' WHEN ends_with(path, '.csv') THEN 'csv'
+              ELSE 'other' END AS format
+  FROM export_files)
+SELECT format, count(*) AS n FROM f GROUP BY format
+UNION ALL
+SELECT 'total' AS format, count(*) AS n FROM export_files
+"""
+
+RECONCILE_BY_SOURCE_SQL = """
+WITH src AS (
+  SELECT regexp_extract(path, '([^/]*)$', 1) AS name FROM timesheet_docs
+  WHERE ends_with(regexp_extract(path, '([^/]*)$', 1), '.pdf')),
+outs AS (
+  SELECT regexp_extract(path, '([^/]*)$', 1) AS output_file_name,
+         regexp_extract(regexp_extract(path, '([^/]*)$', 1),
+                        '^timesheets_[0-9]{8}_to_[0-9]{8}_([0-9a-f]{32})\\.(json|xml|csv)$', 1) AS h,
+         regexp_extract(regexp_extract(path, '([^/]*)$', 1),
+                        '^timesheets_[0-9]{8}_to_[0-9]{8}_([0-9a-f]{32})\\.(json|xml|csv)$', 2) AS output_file_format
+  FROM export_files),
+ranked AS (
+  SELECT s.name, o.output_file_name, o.output_file_format,
+         count(o.output_file_name) OVER (PARTITION BY s.name) AS n_matches,
+         row_number() OVER (PARTITION BY s.name ORDER BY
+           CASE o.output_file_format WHEN 'csv' THEN 3 WHEN 'xml' THEN 2 WHEN 'json' THEN 1 ELSE 0 END DESC,
+           o.output_file_name DESC) AS rn
+  FROM src s LEFT JOIN outs o ON o.h <> '' AND o.h = md5(s.name))
+SELECT name, output_file_name, output_file_format, n_matches FROM ranked WHERE rn = 1
+"""

@@ -77,3 +77,12 @@ def xml_tags(fields: DataFrame) -> DataFrame:
         names.reference_xml_tag("field").alias("reference_tag"),
         names.legal_xml_tag("field").alias("tag"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+CLASSIFY_OUTPUT_FORMATS_SQL = """
+SELECT path, regexp_extract(path, '([^/]*)$', 1) AS name,
+       CASE WHEN ends_with(path, '.xml') THEN 'xml' WHEN ends_with(path, '.json') THEN 'json'
+            WHEN ends_with(path, '.txt') THEN 'txt' WHEN ends_with(path, '.csv') THEN 'csv' END AS format
+FROM export_files
+"""
