@@ -2,13 +2,13 @@
 
 An export batch is a set of records (``path``, ``filename``, ``fields``). Its field
 list, the distinct field names of the whole batch, is the only thing brought to the
-driver; formats come from the first four records by path, a bounded top-k joined
-back as a four-row broadcast. Everything else is a projection per record.
+driver, with the first four paths in path order that decide the leading formats.
+Everything else is a projection per record.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docflow.functions import names, render
@@ -37,16 +37,15 @@ def batch_columns(records: DataFrame) -> tuple[list[str], list[str]]:
 
 def assign_formats(records: DataFrame) -> DataFrame:
     """``output_file_format`` per record: json for the first two paths, xml for the
-    next two, csv for the rest."""
-    n = len(LEADING_FORMATS)
-    leading = records.select("path").orderBy("path").limit(n)
-    ranked = leading.select("path", F.row_number().over(Window.orderBy("path")).alias("_rank"))
-    fmt_of_rank = F.element_at(F.array(*[F.lit(f) for f in LEADING_FORMATS]), F.col("_rank"))
-    return (
-        records.join(F.broadcast(ranked), "path", "left")
-        .withColumn("output_file_format", F.coalesce(fmt_of_rank, F.lit(DEFAULT_FORMAT)))
-        .drop("_rank")
-    )
+    next two, csv for the rest.
+
+    The leading paths are a top-k of four (a bounded partial sort per partition), the
+    only rows brought to the driver; every record then gets its format in a projection."""
+    leading = [r["path"] for r in records.select("path").orderBy("path").limit(len(LEADING_FORMATS)).collect()]
+    fmt = F.lit(DEFAULT_FORMAT)
+    for path, leading_fmt in reversed(list(zip(leading, LEADING_FORMATS))):
+        fmt = F.when(F.col("path") == F.lit(path), F.lit(leading_fmt)).otherwise(fmt)
+    return records.withColumn("output_file_format", fmt)
 
 
 def with_period_key(records: DataFrame, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
