@@ -22,10 +22,14 @@ XML_DOCUMENT_PATTERN = (
 )
 XML_CHILD_PATTERN = r"<([^<>/\s]+)>([^<]*)</\1>"
 # A CSV field is bare (no quote, comma or newline) or quoted with inner quotes doubled.
-_CSV_FIELD = r'(?:"(?:[^"]|"")*"|[^",\n]*)'
+# The quoted form is written as an unrolled loop: Java's regex engine recurses once
+# per repetition of a group, so "(?:[^"]|"")*" would overflow on a long value, while
+# this form repeats the group only at doubled quotes.
+_QUOTED = r'"[^"]*(?:""[^"]*)*"'
+_CSV_FIELD = rf'(?:{_QUOTED}|[^",\n]*)'
 _CSV_RECORD = rf"{_CSV_FIELD}(?:,{_CSV_FIELD})*"
 CSV_DOCUMENT_PATTERN = rf"(?s)\A({_CSV_RECORD})\n({_CSV_RECORD})\z"
-CSV_FIELD_PATTERN = r',("(?:[^"]|"")*"|[^",\n]*)'
+CSV_FIELD_PATTERN = rf',({_QUOTED}|[^",\n]*)'
 
 
 def _col(c) -> Column:
