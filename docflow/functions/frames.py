@@ -33,3 +33,30 @@ def with_columns_staged(df: DataFrame, *stages: dict) -> DataFrame:
     for stage in stages:
         df = df.withColumns(stage)
     return df
+
+
+def explode_structs(array_col) -> Column:
+    """One row per element of an array of structs, the struct's fields as columns.
+
+    The array goes through a higher-order function before ``inline``: given a bare
+    column, the optimizer copies the expression that computes the array into the
+    generator, once per field it reads, and each copy re-parses the document."""
+    col = F.col(array_col) if isinstance(array_col, str) else array_col
+    return F.inline(F.filter(col, lambda x: x.isNotNull()))
+
+
+def explode_indexed(array_col, index_name: str, value_name: str) -> Column:
+    """Like :func:`explode_structs` for any array: rows of (0-based index, element)."""
+    col = F.col(array_col) if isinstance(array_col, str) else array_col
+    return F.inline(F.transform(col, lambda x, i: F.struct(i.alias(index_name), x.alias(value_name))))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` spread over at least ``min_partitions`` partitions (default: the
+    cluster's parallelism) before CPU-heavy per-row work.
+
+    A large table already arrives in more partitions than there are cores, and is
+    returned as it is, without a shuffle; only a small input (one Parquet file, a
+    few row groups) is redistributed round-robin so every core gets a share."""
+    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n) if df.rdd.getNumPartitions() < n else df

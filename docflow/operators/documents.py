@@ -14,7 +14,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docflow.functions import html, names
+from docflow.functions import frames, html, names
 
 ELEMENT_TYPE = "struct<element_type:string,content:string,has_content:boolean>"
 INVALID_JSON_MESSAGE = "decoder output is not valid JSON"
@@ -72,7 +72,7 @@ def with_parsed(docs: DataFrame) -> DataFrame:
     """Add ``parsed`` (the decoder text as a variant, NULL when not valid JSON), ``ok``
     and ``elements`` (the typed members of ``document.elements``; empty when it is
     missing or not an array)."""
-    parsed = docs.withColumn("parsed", F.try_parse_json("parsed_content"))
+    parsed = frames.spread(docs).withColumn("parsed", F.try_parse_json("parsed_content"))
     members = F.try_variant_get("parsed", "$.document.elements", "array<variant>")
     elements = F.transform(
         members,
@@ -111,7 +111,7 @@ def parse_documents(docs: DataFrame) -> DataFrame:
 
 def explode_elements(parsed: DataFrame) -> DataFrame:
     """One row per layout element (from :func:`with_parsed`): position, type, content."""
-    return parsed.select("path", F.posexplode("elements").alias("element_pos", "e")).select(
+    return parsed.select("path", frames.explode_indexed("elements", "element_pos", "e")).select(
         "path",
         F.col("element_pos").cast("int").alias("element_pos"),
         F.col("e.element_type").alias("element_type"),

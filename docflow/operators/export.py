@@ -24,7 +24,7 @@ def batch_columns(records: DataFrame) -> tuple[list[str], list[str]]:
     by those fields (legal and unique). Only the field names reach the driver."""
     written = F.when(F.col("field") == render.RESERVED_FIELD, F.lit(f"{render.RESERVED_FIELD}_2")).otherwise(F.col("field"))
     rows = (
-        records.select(F.explode(F.map_keys("fields")).alias("field"))
+        records.select(F.explode(F.filter(F.map_keys("fields"), lambda k: k.isNotNull())).alias("field"))
         .distinct()
         .select("field", names.legal_xml_tag(written).alias("tag"))
         .orderBy("field")

@@ -49,7 +49,8 @@ def new_bronze_rows(outputs: DataFrame, bronze: DataFrame | None) -> DataFrame:
 
 def payload_fields(bronze: DataFrame) -> DataFrame:
     """Each Bronze payload read as its format: ``ok`` and the normalized field map."""
-    read = bronze.select("source_file", "format", payloads.payload_entries("format", "payload").alias("_entries"))
+    read = frames.spread(bronze).select(
+        "source_file", "format", payloads.payload_entries("format", "payload").alias("_entries"))
     keyed = payloads.with_first_per_key(read, "_entries", "_fields")
     return keyed.select(
         "source_file", "format",
@@ -64,8 +65,7 @@ def csv_header_variants(bronze: DataFrame) -> DataFrame:
     r = payloads.csv_records(payloads.strip_bom("payload"))
     header = F.when(F.size(r["header"]) == F.size(r["values"]), F.transform(r["header"], payloads.normalize_key))
     return (
-        csv.select(header.alias("header"), "file_modified")
-        .filter(F.col("header").isNotNull())
+        frames.keep_rows(csv.select(header.alias("header"), "file_modified"), F.col("header").isNotNull())
         .groupBy("header")
         .agg(F.count(F.lit(1)).alias("n_files"), F.min("file_modified").alias("first_modified"), F.max("file_modified").alias("last_modified"))
     )
@@ -186,7 +186,7 @@ def gold_yearly(silver: DataFrame) -> DataFrame:
 def weekly_hours(silver: DataFrame, week: str | None = None) -> DataFrame:
     """Hours per worker and reporting week, or for one week (``yyyy-MM-dd`` start)."""
     if week is not None:
-        silver = silver.filter(F.col("period_start") == F.to_date(F.lit(week)))
+        silver = frames.keep_rows(silver, F.col("period_start") == F.to_date(F.lit(week)))
     return gold_by(silver, F.col("period_start"), F.col("period_end"))
 
 
@@ -195,7 +195,7 @@ def weekly_hours_quantiles(silver: DataFrame, accuracy: int = 10000) -> DataFram
 
     ``percentile_approx`` keeps a bounded sketch per group (relative rank error
     1/accuracy), so a week of any size never collects its rows into one task."""
-    known = silver.filter(F.col("hours") != MISSING_HOURS)
+    known = frames.keep_rows(silver, F.col("hours") != MISSING_HOURS)
     q = F.percentile_approx(F.col("hours").cast("double"), [0.5, 0.9], accuracy)
     return known.groupBy("period_start").agg(F.count(F.lit(1)).alias("n_timesheets"), q.alias("q")).select(
         "period_start", "n_timesheets", F.col("q")[0].alias("p50_hours"), F.col("q")[1].alias("p90_hours"))

@@ -29,13 +29,8 @@ def with_first_values(df: DataFrame, pairs: str = "pairs", out: str = "fields")
 
 def long_pairs(paired: DataFrame) -> DataFrame:
     """Every pair with its document's record name; nothing is deduplicated."""
-    return paired.select("path", "filename", F.explode("pairs").alias("p")).select(
-        "path", "filename",
-        F.col("p.element_pos").alias("element_pos"),
-        F.col("p.pair_pos").alias("pair_pos"),
-        F.col("p.field").alias("field"),
-        F.col("p.value").alias("value"),
-    )
+    return paired.select("path", "filename", frames.explode_structs("pairs")).select(
+        "path", "filename", "element_pos", "pair_pos", "field", "value")
 
 
 def extract_records(paired: DataFrame) -> DataFrame:
@@ -52,7 +47,8 @@ def record_field_maps(paired: DataFrame) -> DataFrame:
 
 
 def _source_fields(paired: DataFrame) -> DataFrame:
-    return paired.select("path", "filename", F.explode("pairs.field").alias("field")).filter(F.col("filename") != "").drop("filename")
+    sources = frames.keep_rows(paired.select("path", "filename", "pairs"), F.col("filename") != "")
+    return sources.select("path", frames.explode_structs(F.transform("pairs", lambda p: F.struct(p["field"].alias("field")))))
 
 
 def distinct_fields(paired: DataFrame) -> DataFrame:
@@ -93,7 +89,7 @@ def batch_fields(records: DataFrame) -> list[str]:
     Only field names reach the driver; the list is what every flat file of the batch
     carries, as in the wide pivot."""
     rows = (
-        records.select(F.explode(F.map_keys("fields")).alias("field"))
+        records.select(F.explode(F.filter(F.map_keys("fields"), lambda k: k.isNotNull())).alias("field"))
         .distinct()
         .orderBy("field")
         .collect()

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docflow.functions import html
+from docflow.functions import frames, html
 from docflow.operators import documents
 
 
@@ -23,7 +23,7 @@ def table_rows(parsed: DataFrame) -> DataFrame:
     """One row per table row: ordered raw header cells and data cells."""
     return (
         _table_markup(parsed)
-        .select("path", "element_pos", F.posexplode(html.raw_rows("content")).alias("row_pos", "r"))
+        .select("path", "element_pos", frames.explode_indexed(html.raw_rows("content"), "row_pos", "r"))
         .select("path", "element_pos", F.col("row_pos").cast("int").alias("row_pos"),
                 F.col("r.ths").alias("ths"), F.col("r.tds").alias("tds"))
     )
@@ -45,27 +45,21 @@ def carried_headers(parsed: DataFrame) -> DataFrame:
     )
     return (
         rows.select("path", "element_pos", html.headers_before("rows").alias("hs"))
-        .select("path", "element_pos", F.posexplode("hs").alias("row_pos", "headers"))
+        .select("path", "element_pos", frames.explode_indexed("hs", "row_pos", "headers"))
         .select("path", "element_pos", F.col("row_pos").cast("int").alias("row_pos"), "headers")
     )
 
 
 def extract_pairs(paired: DataFrame) -> DataFrame:
     """Every field/value pair of every table element, in document order."""
-    return paired.select("path", F.explode("pairs").alias("p")).select(
-        "path",
-        F.col("p.element_pos").alias("element_pos"),
-        F.col("p.pair_pos").alias("pair_pos"),
-        F.col("p.field").alias("field"),
-        F.col("p.value").alias("value"),
-    )
+    return paired.select("path", frames.explode_structs("pairs")).select(
+        "path", "element_pos", "pair_pos", "field", "value")
 
 
 def _rule_pairs(paired: DataFrame, rule: int) -> DataFrame:
     return (
-        paired.select("path", F.explode(F.filter("pairs", lambda p: p["rule"] == rule)).alias("p"))
-        .select("path", F.col("p.element_pos").alias("element_pos"), F.col("p.row_pos").alias("row_pos"),
-                F.col("p.cell_pos").alias("cell_pos"), F.col("p.field").alias("field"), F.col("p.value").alias("value"))
+        paired.select("path", F.inline(F.filter("pairs", lambda p: p["rule"] == rule)))
+        .select("path", "element_pos", "row_pos", "cell_pos", "field", "value")
     )
 
 
@@ -86,10 +80,10 @@ def header_position_pairs(paired: DataFrame) -> DataFrame:
 
 def html_page_pairs(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
     """Pairs of whole HTML pages, each page read as one table element."""
-    rows = pages.select(id_col, html.clean_rows(html.raw_rows(html_col)).alias("rows"))
+    rows = frames.spread(pages).select(id_col, html.clean_rows(html.raw_rows(html_col)).alias("rows"))
     heads = rows.select(id_col, "rows", html.headers_before("rows").alias("hs"))
     return (
-        heads.select(id_col, F.posexplode(html.element_pairs("rows", "hs")).alias("pair_pos", "p"))
+        heads.select(id_col, frames.explode_indexed(html.element_pairs("rows", "hs"), "pair_pos", "p"))
         .select(id_col, F.col("pair_pos").cast("int").alias("pair_pos"),
                 F.col("p.field").alias("field"), F.col("p.value").alias("value"))
     )
