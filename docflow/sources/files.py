@@ -88,9 +88,29 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     File contents are not read: the binary-file source only loads ``content`` when it
     is selected."""
-    listed = spark.read.format("binaryFile").load(folder)
-    return listed.select(
-        "path", names.base_name("path").alias("name"), "length", F.col("modificationTime").alias("modification_time"))
+    listed = spark.read.format("binaryFile").load(folder).select(
+        "path", "length", F.col("modificationTime").alias("modification_time"))
+    listed = listed.unionByName(_empty_files(spark, folder))
+    return listed.select("path", names.base_name("path").alias("name"), "length", "modification_time")
+
+
+def _empty_files(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
+    """Zero-byte files directly in ``folder`` (Spark's file scan skips them), from the
+    file system's metadata listing: path, length, modification_time."""
+    import fnmatch
+
+    import pyarrow.fs as pafs
+
+    fs, root = _filesystem(folder)
+    prefix = folder[: len(folder) - len(root)] if folder.endswith(root) else ""
+    rows = []
+    for info in fs.get_file_info(pafs.FileSelector(root, allow_not_found=True)):
+        hidden = info.base_name.startswith((".", "_"))
+        if info.type == pafs.FileType.File and info.size == 0 and not hidden:
+            if glob is None or fnmatch.fnmatchcase(info.base_name, glob):
+                location = prefix + info.path if prefix else "file:" + info.path if "://" not in folder else info.path
+                rows.append((location, 0, info.mtime))
+    return spark.createDataFrame(rows, "path string, length bigint, modification_time timestamp")
 
 
 def read_flat_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,3 +123,44 @@ def read_flat_folder(spark: SparkSession, folder: str) -> DataFrame:
         F.col("_metadata.file_size").alias("length"),
         F.col("value").alias("payload"),
     )
+
+
+DECODED_SCHEMA = "path string, modification_time timestamp, length bigint, parsed_content string, decode_error string"
+
+
+def read_documents(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
+    """The files of a document folder as binary rows: path, modification_time, length,
+    content. ``glob`` restricts the names (``pathGlobFilter``); empty files are kept."""
+    reader = spark.read.format("binaryFile")
+    if glob is not None:
+        reader = reader.option("pathGlobFilter", glob)
+    found = reader.load(folder).select(
+        "path", F.col("modificationTime").alias("modification_time"), "length", "content")
+    empty = _empty_files(spark, folder, glob).select(
+        "path", "modification_time", "length", F.lit(b"").cast("binary").alias("content"))
+    return found.unionByName(empty)
+
+
+def decode_documents(binary: DataFrame, decoder, error_limit: int = ERROR_MESSAGE_LIMIT) -> DataFrame:
+    """Run ``decoder(bytes) -> str`` (the layout decoder's JSON text) once per document,
+    on the executors, keeping a decoder error per document instead of failing the job.
+
+    Returns rows shaped like ``timesheet_docs``. Store the result (it is what the
+    later steps parse) so a second action does not call the decoder again."""
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts, errors = [], []
+            for content in batch["content"]:
+                try:
+                    texts.append(decoder(bytes(content) if content is not None else b""))
+                    errors.append(None)
+                except Exception as exc:
+                    texts.append(None)
+                    errors.append(f"{type(exc).__name__}: {exc}"[:error_limit])
+            yield pd.DataFrame({
+                "path": batch["path"], "modification_time": batch["modification_time"], "length": batch["length"],
+                "parsed_content": texts, "decode_error": errors,
+            })
+
+    return binary.select("path", "modification_time", "length", "content").mapInPandas(decode, DECODED_SCHEMA)
