@@ -145,15 +145,15 @@ def format_priority(fmt) -> Column:
     return F.when(fmt == "csv", 3).when(fmt == "xml", 2).when(fmt == "json", 1).otherwise(0)
 
 
-def reference_xml_tag(field) -> Column:
-    """Spaces and '/' become '_', parentheses are dropped."""
+def basic_xml_tag(field) -> Column:
+    """The basic XML tag of a field: spaces and '/' become '_', parentheses are dropped."""
     return F.translate(_col(field), " /()", "__")
 
 
 def legal_xml_tag(field) -> Column:
-    """A legal XML element name: the reference tag with other characters than letters,
+    """A legal XML element name: the basic tag with other characters than letters,
     digits, '_', '-' and '.' as '_', and '_' in front unless it starts with a letter or '_'."""
-    t = F.regexp_replace(reference_xml_tag(field), r"[^\p{L}\p{Nd}_.\-]", "_")
+    t = F.regexp_replace(basic_xml_tag(field), r"[^\p{L}\p{Nd}_.\-]", "_")
     return F.when(t.rlike(r"^[\p{L}_]"), t).otherwise(F.concat(F.lit("_"), t))
 
 

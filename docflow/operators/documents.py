@@ -186,7 +186,7 @@ def document_pairs(docs: DataFrame) -> DataFrame:
     return with_pairs(with_parsed(docs)).withColumn("filename", names.record_name("path"))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating what
+# Independent SQL (DuckDB, tables registered as views under their names) stating what
 # the listing queries return; the tests compare each query with it.
 
 PDF_SOURCES_SQL = """

@@ -52,7 +52,7 @@ def with_period_key(records: DataFrame, run_date: str = DEFAULT_RUN_DATE) -> Dat
     return records.withColumn("period_key", names.writer_period_key("filename", run_date))
 
 
-def reference_output_names(formatted: DataFrame, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+def period_output_names(formatted: DataFrame, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Period-only names 'timesheets_<period key>.<format>'; records of one week and
     format share a name."""
     keyed = with_period_key(formatted, run_date)

@@ -312,7 +312,7 @@ def orphan_outputs(docs: DataFrame, outputs: DataFrame) -> DataFrame:
     return orphans.select("path", "name", names.match_key("name").alias("match_key"), "format")
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating what
+# Independent SQL (DuckDB, tables registered as views under their names) stating what
 # the ledger reports return; the tests compare each report with it.
 
 _CURRENT_STATE_CTE = """

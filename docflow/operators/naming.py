@@ -70,16 +70,16 @@ def period_collisions(docs: DataFrame, run_date: str = DEFAULT_RUN_DATE) -> Data
 
 
 def xml_tags(fields: DataFrame) -> DataFrame:
-    """Every field (plus 'filename') with the reference XML tag and the legal tag."""
+    """Every field (plus 'filename') with its basic XML tag and the legal tag written to files."""
     all_fields = fields.select("field").unionByName(fields.sparkSession.range(1).select(F.lit("filename").alias("field"))).distinct()
     return all_fields.select(
         "field",
-        names.reference_xml_tag("field").alias("reference_tag"),
+        names.basic_xml_tag("field").alias("reference_tag"),
         names.legal_xml_tag("field").alias("tag"),
     )
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Independent SQL (DuckDB, tables registered as views under their names).
 CLASSIFY_OUTPUT_FORMATS_SQL = """
 SELECT path, regexp_extract(path, '([^/]*)$', 1) AS name,
        CASE WHEN ends_with(path, '.xml') THEN 'xml' WHEN ends_with(path, '.json') THEN 'json'

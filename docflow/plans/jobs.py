@@ -325,7 +325,7 @@ def assign_formats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def output_file_names(spark: SparkSession, base_dir: str) -> DataFrame:
-    return export.reference_output_names(export.assign_formats(_records(spark, base_dir)))
+    return export.period_output_names(export.assign_formats(_records(spark, base_dir)))
 
 
 def render_json(spark: SparkSession, base_dir: str) -> DataFrame:

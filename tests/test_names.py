@@ -49,8 +49,8 @@ def test_year_correction_and_validity(spark):
 def test_formats_and_tags(spark):
     assert _one(spark, names.classify_format, "a.json") == "json"
     assert _one(spark, names.classify_format, "a.JSON") is None
-    assert _one(spark, names.reference_xml_tag, "Hours (ST/OT)") == "Hours_ST_OT"
-    assert _one(spark, names.reference_xml_tag, "Cost #") == "Cost_#"
+    assert _one(spark, names.basic_xml_tag, "Hours (ST/OT)") == "Hours_ST_OT"
+    assert _one(spark, names.basic_xml_tag, "Cost #") == "Cost_#"
     assert _one(spark, names.legal_xml_tag, "Cost #") == "Cost__"
     assert _one(spark, names.legal_xml_tag, "1st day") == "_1st_day"
 
