@@ -168,3 +168,20 @@ def test_streams_load_each_file_once(spark, run_dir):
     layers.run_silver_stream(spark, tables, f"{run_dir}/cp-s", f"{run_dir}/ws2")
     assert spark.read.parquet(tables.bronze).count() == 3
     assert sorted(r.worker for r in spark.read.parquet(tables.silver).collect()) == ["W1", "W2", "W3"]
+
+
+def test_flat_file_folder_streams_into_bronze(spark, run_dir):
+    local = _local(f"{run_dir}/landing-files")
+    os.makedirs(local)
+    for i, (name, payload) in enumerate([_flat(1, "W1", "8"), _flat(2, "W2", "9"), ("note.txt", "skip me")]):
+        with open(os.path.join(local, name), "w", encoding="utf-8") as f:
+            f.write(payload)
+    tables = runs.LayerTables(f"{run_dir}/t2")
+    layers.run_bronze_stream(layers.flat_file_stream(spark, f"{run_dir}/landing-files"), tables, f"{run_dir}/cp")
+    with open(os.path.join(local, _flat(3, "W3", "7")[0]), "w", encoding="utf-8") as f:
+        f.write(_flat(3, "W3", "7")[1])
+    layers.run_bronze_stream(layers.flat_file_stream(spark, f"{run_dir}/landing-files"), tables, f"{run_dir}/cp")
+    bronze = spark.read.parquet(tables.bronze)
+    assert bronze.count() == 3
+    assert sorted(r.format for r in bronze.collect()) == ["json", "json", "json"]
+    assert bronze.filter(F.col("payload").contains('"Worker": "W3"')).count() == 1
