@@ -40,6 +40,17 @@ def extract_records(paired: DataFrame) -> DataFrame:
         "path", "filename", "fields", F.size("pairs").cast("bigint").alias("n_pairs"))
 
 
+def record_for(records_df: DataFrame, filename: str):
+    """The record of one source by name, as a Row; a missing record is an error.
+
+    A lookup for inspection or a retry of one source, never a loop over sources: the
+    filter reaches the stored records' scan and at most one row reaches the driver."""
+    rows = records_df.filter(F.col("filename") == F.lit(filename)).limit(1).collect()
+    if not rows:
+        raise LookupError(f"no record for {filename!r}")
+    return rows[0]
+
+
 def record_field_maps(paired: DataFrame) -> DataFrame:
     """Map form of every document with pairs, '.pdf' or not."""
     docs = frames.keep_rows(paired, F.size("pairs") > 0).select("path", "filename", "pairs")

@@ -71,6 +71,11 @@ def test_records_keep_first_value_and_count_all_pairs(spark):
     paired = documents.document_pairs(docs)
     recs = {r.filename: (dict(r.fields), r.n_pairs) for r in records.extract_records(paired).collect()}
     assert recs == {"1_March17th_March23rd_2025.pdf": ({"Site": "North", "site": "n"}, 3)}
+    recs_df = records.extract_records(paired)
+    assert dict(records.record_for(recs_df, "1_March17th_March23rd_2025.pdf").fields)["Site"] == "North"
+    import pytest
+    with pytest.raises(LookupError):
+        records.record_for(recs_df, "3_none.pdf")
     stages = {r.filename: r.stage for r in records.documents_without_pairs(paired).collect()}
     assert stages == {"3_none.pdf": "no_tables", "4_bad.pdf": "unparsed", "5_empty.pdf": "no_elements",
                       "6_notable.pdf": "no_pairs"}
