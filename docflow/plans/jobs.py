@@ -50,7 +50,13 @@ def source_file_names(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parse_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    return documents.parse_documents(src.timesheet_docs(spark, base_dir))
+    """Parse every document once into a stored table (elements and parse error kept),
+    and report from it."""
+    run = new_run_dir(spark, "parse")
+    parsed = documents.with_parsed(src.timesheet_docs(spark, base_dir)).select(
+        "path", "ok", documents.parse_error().alias("parse_error"), "elements")
+    stored = store(parsed, f"{run}/parsed")
+    return stored.select("path", "ok", "parse_error", F.size("elements").cast("int").alias("n_elements"))
 
 
 def explode_elements(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -110,7 +116,12 @@ def long_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def extract_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return records.extract_records(_paired(spark, base_dir))
+    """Parse once and store every document's pairs (parse errors kept per source), store
+    the inventory of field names found, and build the records from the stored pairs."""
+    run = new_run_dir(spark, "extract")
+    paired = runs.stored_pairs(src.timesheet_docs(spark, base_dir), run)
+    store(records.distinct_fields(paired), f"{run}/fields")
+    return records.extract_records(paired)
 
 
 def record_field_maps(spark: SparkSession, base_dir: str) -> DataFrame:
