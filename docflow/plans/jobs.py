@@ -141,7 +141,7 @@ def documents_without_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pivot_all_fields(spark: SparkSession, base_dir: str) -> DataFrame:
-    return records.pivot_all_fields(records.extract_records(_paired(spark, base_dir)))
+    return records.pivot_all_fields(_records(spark, base_dir))
 
 
 def stage_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -328,7 +328,10 @@ def monthly_hours_from_documents(spark: SparkSession, base_dir: str) -> DataFram
 # folder (``spark.checkpoint.dir``), never into the input tables.
 
 def _records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return records.extract_records(_paired(spark, base_dir))
+    """Records built from pairs parsed once and stored: the export steps read them
+    twice (the batch's field list, then the rendering), and the parse is the costly part."""
+    run = new_run_dir(spark, "records")
+    return records.extract_records(runs.stored_pairs(src.timesheet_docs(spark, base_dir), run))
 
 
 def assign_formats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -353,8 +356,7 @@ def render_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _export(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "export")
-    paired = runs.stored_pairs(src.timesheet_docs(spark, base_dir), f"{run}/work")
-    return runs.export_flat_files(records.extract_records(paired), f"{run}/outputs", f"{run}/work")
+    return runs.export_flat_files(_records(spark, base_dir), f"{run}/outputs", f"{run}/work")
 
 
 def export_flat_files(spark: SparkSession, base_dir: str) -> DataFrame:
