@@ -145,7 +145,9 @@ def pivot_all_fields(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stage_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return records.stage_counts(_paired(spark, base_dir), src.processing_ledger(spark, base_dir), src.export_files(spark, base_dir))
+    """Counts from documents parsed once and stored (two passes read the stored pairs)."""
+    paired = runs.stored_pairs(src.timesheet_docs(spark, base_dir), new_run_dir(spark, "stage-counts"))
+    return records.stage_counts(paired, src.processing_ledger(spark, base_dir), src.export_files(spark, base_dir))
 
 
 # Names and periods.
