@@ -60,3 +60,24 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     few row groups) is redistributed round-robin so every core gets a share."""
     n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+
+
+# Largest number of distinct keys of a batch that is broadcast to find them in a table.
+BROADCAST_KEY_LIMIT = 2_000_000
+
+
+def without_known(rows: DataFrame, known: DataFrame | None, key: str, limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+    """Rows of ``rows`` whose ``key`` is not in ``known`` (a left anti join).
+
+    A batch is usually far smaller than the table it is loaded into. When the batch's
+    distinct keys number at most ``limit`` (counted first), they are broadcast to pick
+    the already-known keys out of ``known`` in one scan without a shuffle, and only
+    those few are joined back. A larger batch falls back to the shuffled anti join."""
+    if known is None:
+        return rows
+    keys = rows.select(key).distinct()
+    if keys.count() <= limit:
+        known = known.select(key).join(F.broadcast(keys), key, "left_semi")
+    else:
+        known = known.select(key)
+    return rows.join(known, key, "left_anti")

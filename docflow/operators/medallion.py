@@ -41,10 +41,7 @@ def bronze_rows(outputs: DataFrame) -> DataFrame:
 
 def new_bronze_rows(outputs: DataFrame, bronze: DataFrame | None) -> DataFrame:
     """Bronze rows of files not yet in ``bronze`` (an anti join on the file path)."""
-    rows = bronze_rows(outputs)
-    if bronze is None:
-        return rows
-    return rows.join(bronze.select("source_file"), "source_file", "left_anti")
+    return frames.without_known(bronze_rows(outputs), bronze, "source_file")
 
 
 def payload_fields(bronze: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docflow.functions import names
+from docflow.functions import frames, names
 from docflow.operators import documents, export, ledger, medallion, records
 from docflow.sources import files
 from docflow.sources.tables import read_if_exists, store
@@ -186,9 +186,7 @@ def append_silver(bronze_rows: DataFrame, tables: LayerTables, work_dir: str) ->
     spark = bronze_rows.sparkSession
     todo = bronze_rows
     for location in (tables.silver, tables.errors):
-        seen = read_if_exists(spark, location)
-        if seen is not None:
-            todo = todo.join(seen.select("source_file"), "source_file", "left_anti")
+        todo = frames.without_known(todo, read_if_exists(spark, location), "source_file")
     checked = store(medallion.checked_rows(todo), f"{work_dir}/checked")
     silver = checked.filter(F.col("layer") == "silver").select(*medallion.SILVER_COLUMNS)
     errors = checked.filter(F.col("layer") == "error").select(*medallion.SILVER_COLUMNS, "fields", "failed_rules")
