@@ -442,7 +442,7 @@ def gold_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
 def gold_yearly(spark: SparkSession, base_dir: str) -> DataFrame:
     tables_, work = _layers(spark, "medallion")
     runs.medallion_refresh(src.export_files(spark, base_dir), tables_, work)
-    return spark.read.parquet(tables_.gold_yearly)
+    return runs.read_gold(spark, tables_.gold_yearly)
 
 
 def bronze_stream(spark: SparkSession, base_dir: str) -> DataFrame:

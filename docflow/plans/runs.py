@@ -202,10 +202,18 @@ def silver_load(spark: SparkSession, tables: LayerTables, work_dir: str) -> Data
 
 def refresh_gold(spark: SparkSession, tables: LayerTables) -> None:
     """Recompute both Gold tables over the whole Silver table, so a late file counts
-    in its own period."""
+    in its own period. Each refresh writes a new generation of each table."""
     silver = spark.read.parquet(tables.silver)
-    medallion.gold_monthly(silver).write.mode("overwrite").parquet(tables.gold_monthly)
-    medallion.gold_yearly(silver).write.mode("overwrite").parquet(tables.gold_yearly)
+    medallion.gold_monthly(silver).write.parquet(files.new_generation(tables.gold_monthly))
+    medallion.gold_yearly(silver).write.parquet(files.new_generation(tables.gold_yearly))
+
+
+def read_gold(spark: SparkSession, location: str) -> DataFrame:
+    """The current generation of a Gold table."""
+    current = files.latest_generation(location)
+    if current is None:
+        raise FileNotFoundError(f"no Gold table at {location}")
+    return spark.read.parquet(current)
 
 
 def medallion_refresh(outputs: DataFrame, tables: LayerTables, work_dir: str) -> DataFrame:
@@ -214,6 +222,6 @@ def medallion_refresh(outputs: DataFrame, tables: LayerTables, work_dir: str) ->
     spark = outputs.sparkSession
     new_bronze = append_bronze(outputs, tables.bronze)
     new_silver = append_silver(spark.read.parquet(tables.bronze), tables, work_dir)
-    if new_bronze or new_silver or read_if_exists(spark, tables.gold_monthly) is None:
+    if new_bronze or new_silver or files.latest_generation(tables.gold_monthly) is None:
         refresh_gold(spark, tables)
-    return spark.read.parquet(tables.gold_monthly)
+    return read_gold(spark, tables.gold_monthly)

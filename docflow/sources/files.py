@@ -164,3 +164,32 @@ def decode_documents(binary: DataFrame, decoder, error_limit: int = ERROR_MESSAG
             })
 
     return binary.select("path", "modification_time", "length", "content").mapInPandas(decode, DECODED_SCHEMA)
+
+
+GENERATION_PREFIX = "gen="
+
+
+def new_generation(location: str) -> str:
+    """A new, time-ordered generation folder under ``location`` (not created yet)."""
+    from datetime import datetime, timezone
+
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    return f"{location.rstrip('/')}/{GENERATION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_generation(location: str) -> str | None:
+    """The newest complete generation under ``location`` (one holding ``_SUCCESS``), or
+    None. A table rewritten in full is written as a new generation, so readers never see
+    a half-written table and earlier generations are left in place."""
+    import pyarrow.fs as pafs
+
+    fs, root = _filesystem(location)
+    names_found = sorted(
+        (i.base_name for i in fs.get_file_info(pafs.FileSelector(root, allow_not_found=True))
+         if i.type == pafs.FileType.Directory and i.base_name.startswith(GENERATION_PREFIX)),
+        reverse=True,
+    )
+    for name in names_found:
+        if fs.get_file_info(f"{root.rstrip('/')}/{name}/_SUCCESS").type == pafs.FileType.File:
+            return f"{location.rstrip('/')}/{name}"
+    return None
