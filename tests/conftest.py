@@ -52,7 +52,8 @@ def sf0001(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def odd(data_root) -> str:
-    return f"{data_root}/../odd" if not os.path.isdir(f"{data_root}/odd") else f"{data_root}/odd"
+    """Small copies of the tables with nulls, repeated rows and repeated keys."""
+    return f"{data_root}/odd"
 
 
 def normalize(value):

@@ -45,11 +45,7 @@ def _duck(folder: str) -> duckdb.DuckDBPyConnection:
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job, sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, data_root, folder_name, job, sql):
-    import os
-
     folder = f"{data_root}/{folder_name}"
-    if not os.path.isdir(folder):
-        folder = f"{os.path.dirname(data_root.rstrip('/'))}/{folder_name}"
     got = job(spark, folder)
     expected = _duck(folder).execute(sql).df()
     assert list(got.columns) == list(expected.columns)
