@@ -69,6 +69,17 @@ def period_collisions(docs: DataFrame, run_date: str = DEFAULT_RUN_DATE) -> Data
     )
 
 
+def period_collision_sources(docs: DataFrame, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Long form of :func:`period_collisions`: one row per source whose period key is
+    held by two or more sources, with the key's source count.
+
+    Counting is a partial aggregation per key and the count is joined back, so no row
+    holds a whole week's sources however many share one key."""
+    keyed = writer_period_keys(docs, run_date).select("period_key", "filename")
+    shared = keyed.groupBy("period_key").agg(F.count(F.lit(1)).alias("n_sources")).filter(F.col("n_sources") >= 2)
+    return keyed.join(shared, "period_key").select("period_key", "filename", "n_sources")
+
+
 def xml_tags(fields: DataFrame) -> DataFrame:
     """Every field (plus 'filename') with its basic XML tag and the legal tag written to files."""
     all_fields = fields.select("field").unionByName(fields.sparkSession.range(1).select(F.lit("filename").alias("field"))).distinct()

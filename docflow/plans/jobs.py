@@ -176,6 +176,10 @@ def period_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
     return naming.period_collisions(src.timesheet_docs(spark, base_dir))
 
 
+def period_collision_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    return naming.period_collision_sources(src.timesheet_docs(spark, base_dir))
+
+
 def xml_tags(spark: SparkSession, base_dir: str) -> DataFrame:
     return naming.xml_tags(records.distinct_fields(_paired(spark, base_dir)))
 

@@ -90,3 +90,10 @@ def test_quantiles_within_rank_error(spark, sf001):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(rk - target) for rk in ranks) <= 0.01 * n + 1e-9
+
+
+def test_collision_long_form_matches_arrays(spark, sf001):
+    arrays = {(r.period_key, s): r.n_sources for r in jobs.period_collisions(spark, sf001).collect() for s in r.sources}
+    long_rows = jobs.period_collision_sources(spark, sf001).collect()
+    long_form = {(r.period_key, r.filename): r.n_sources for r in long_rows}
+    assert long_form == arrays and len(long_rows) == len(long_form)
