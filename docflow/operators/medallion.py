@@ -207,6 +207,18 @@ def worker_week_duplicates(silver: DataFrame) -> DataFrame:
     )
 
 
+def worker_week_duplicate_sources(silver: DataFrame) -> DataFrame:
+    """Long form of :func:`worker_week_duplicates`: one row per Silver file of a worker
+    and week held by two or more files, with the group's size. The pool worker code
+    on a tenth of all files never gathers its files into one row."""
+    keyed = silver.select("worker", "period_start", "source_file")
+    shared = (
+        keyed.groupBy("worker", "period_start").agg(F.count(F.lit(1)).alias("n_timesheets"))
+        .filter(F.col("n_timesheets") >= 2)
+    )
+    return keyed.join(shared, ["worker", "period_start"]).select("worker", "period_start", "source_file", "n_timesheets")
+
+
 def record_silver_rows(records: DataFrame) -> DataFrame:
     """Type extracted records (``path``, ``filename``, ``fields``) the Silver way, the
     period from the month-name range of the file name (no run-date fallback).

@@ -326,6 +326,14 @@ def worker_week_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     return medallion.worker_week_duplicates(_silver(spark, base_dir))
 
 
+def worker_week_duplicate_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """From the stored Silver table: a join over freshly typed rows would let the
+    optimizer copy the typing into the join's inferred null filters."""
+    tables_, work = _layers(spark, "silver")
+    runs.bronze_load(src.export_files(spark, base_dir), tables_)
+    return medallion.worker_week_duplicate_sources(runs.silver_load(spark, tables_, work))
+
+
 def monthly_hours_from_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return medallion.monthly_hours_from_records(records.extract_records(_paired(spark, base_dir)))
 

@@ -97,3 +97,11 @@ def test_collision_long_form_matches_arrays(spark, sf001):
     long_rows = jobs.period_collision_sources(spark, sf001).collect()
     long_form = {(r.period_key, r.filename): r.n_sources for r in long_rows}
     assert long_form == arrays and len(long_rows) == len(long_form)
+
+
+def test_worker_week_long_form_matches_arrays(spark, sf001):
+    arrays = {(r.worker, r.period_start, s): r.n_timesheets
+              for r in jobs.worker_week_duplicates(spark, sf001).collect() for s in r.sources}
+    long_rows = jobs.worker_week_duplicate_sources(spark, sf001).collect()
+    assert {(r.worker, r.period_start, r.source_file): r.n_timesheets for r in long_rows} == arrays
+    assert len(long_rows) == len(arrays)
