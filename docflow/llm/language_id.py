@@ -9,6 +9,7 @@ fitted by expectation-maximisation on a bounded sample of labelled documents.
 from __future__ import annotations
 
 import math
+import uuid
 from collections import Counter, defaultdict
 from functools import lru_cache
 
@@ -17,14 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docflow.llm.common import documents, sampled, stored
-from docflow.llm.pieces import automaton, default_model, load_pieces, words_of
+from docflow.llm.pieces import automaton, built_once, default_model, load_pieces, words_of
 
 # About this many labelled documents of each language are fitted on.
 SAMPLE = 1_000
 ROUNDS = 2
 # Probability of a character that no piece covers.
 UNKNOWN = 1e-9
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 20
 
 
 def held_out() -> Column:
@@ -108,7 +109,9 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, model_file: str | N
     known = labelled.filter("text is not null and lang is not null").select("doc_id", "text", "lang")
     model = docs.sparkSession.sparkContext.broadcast(fit_languages(sampled(known, "lang", SAMPLE), vocabulary))
 
-    def run(batches):
+    name = uuid.uuid4().hex
+
+    def scorer():
         languages, chances = model.value
         found = automaton({p: (len(p), p, c) for p, c in chances.items()})
 
@@ -117,6 +120,10 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, model_file: str | N
             # Long words are scored in parts, so that products stay above zero.
             return tuple(map(sum, zip(*[[math.log(s) for s in _forward(found, word[i:i + 24], len(languages))[0][-1]]
                                         for i in range(0, len(word), 24)])))
+        return logs
+
+    def run(batches):
+        languages, logs = model.value[0], built_once(name, scorer)
 
         def judge(text: str | None) -> tuple[str, float]:
             if not languages or not text or not any(map(str.isalpha, text)):

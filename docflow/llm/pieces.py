@@ -10,6 +10,16 @@ import sentencepiece
 MODEL = "piece_bpe_32k.model"
 WORD_START = "▁"
 
+_built: dict[str, object] = {}
+
+
+def built_once(name: str, build):
+    """What ``build()`` makes, kept in a Python worker for later tasks that ask for the same name."""
+    if name not in _built:
+        _built.clear()
+        _built[name] = build()
+    return _built[name]
+
 
 def default_model() -> str:
     """The vocabulary file in the folder that ``TOKENIZER_DIR`` names."""

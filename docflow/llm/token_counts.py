@@ -10,6 +10,7 @@ character that is no piece costs ten less than the lowest score; unknown neighbo
 
 from __future__ import annotations
 
+import uuid
 from functools import lru_cache
 
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docflow.llm.common import documents
-from docflow.llm.pieces import automaton, default_model, load_pieces, words_of
+from docflow.llm.pieces import automaton, built_once, default_model, load_pieces, words_of
 
 UNKNOWN_PENALTY = 10.0
 # Counts of this many words are remembered in each worker.
@@ -61,9 +62,10 @@ def count_tokens(docs: DataFrame, model_file: str | None = None) -> DataFrame:
 
     ``model_file`` is a sentencepiece model; its pieces and scores are the vocabulary."""
     pieces = docs.sparkSession.sparkContext.broadcast(load_pieces(model_file or default_model()))
+    name = uuid.uuid4().hex
 
     def run(batches):
-        count = lru_cache(REMEMBERED)(counter(pieces.value))
+        count = built_once(name, lambda: lru_cache(REMEMBERED)(counter(pieces.value)))
         for batch in batches:
             words = [words_of(t.as_py()) for t in batch.column(1)]
             yield pa.record_batch([batch.column(0), pa.array([len(w) for w in words], pa.int64()),
