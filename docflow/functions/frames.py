@@ -51,33 +51,22 @@ def explode_indexed(array_col, index_name: str, value_name: str) -> Column:
     return F.inline(F.transform(col, lambda x, i: F.struct(i.alias(index_name), x.alias(value_name))))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` spread over at least ``min_partitions`` partitions (default: the
-    cluster's parallelism) before CPU-heavy per-row work.
+def spread(df: DataFrame) -> DataFrame:
+    """A table of one file dealt out over all cores before CPU-heavy per-row work.
 
-    A large table already arrives in more partitions than there are cores, and is
-    returned as it is, without a shuffle; only a small input (one Parquet file, a
-    few row groups) is redistributed round-robin so every core gets a share."""
-    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+    One small file arrives in one partition and would keep one core busy. Tables of more
+    files, and anything derived from several tables, are returned as they are."""
+    if len(df.inputFiles()) != 1:
+        return df
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
-# Largest number of distinct keys of a batch that is broadcast to find them in a table.
-BROADCAST_KEY_LIMIT = 2_000_000
-
-
-def without_known(rows: DataFrame, known: DataFrame | None, key: str, limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+def without_known(rows: DataFrame, known: DataFrame | None, key: str) -> DataFrame:
     """Rows of ``rows`` whose ``key`` is not in ``known`` (a left anti join).
 
-    A batch is usually far smaller than the table it is loaded into. When the batch's
-    distinct keys number at most ``limit`` (counted first), they are broadcast to pick
-    the already-known keys out of ``known`` in one scan without a shuffle, and only
-    those few are joined back. A larger batch falls back to the shuffled anti join."""
+    The keys are matched by themselves first, so that wide rows only meet the keys they
+    share with ``known``, which are few unless a batch is loaded again."""
     if known is None:
         return rows
-    keys = rows.select(key).distinct()
-    if keys.count() <= limit:
-        known = known.select(key).join(F.broadcast(keys), key, "left_semi")
-    else:
-        known = known.select(key)
-    return rows.join(known, key, "left_anti")
+    repeated = known.select(key).join(rows.select(key), key, "left_semi")
+    return rows.join(repeated, key, "left_anti")

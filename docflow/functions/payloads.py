@@ -18,18 +18,17 @@ _BOM = "^\\x{FEFF}"
 
 # An XML file: optional declaration, a <timesheet> root and <T>V</T> children.
 XML_DOCUMENT_PATTERN = (
-    r"(?s)\A\s*(?:<\?xml[^>]*\?>\s*)?<timesheet>((?:\s*<([^<>/\s]+)>[^<]*</\2>)*)\s*</timesheet>\s*\z"
+    r"(?s)\A\s*+(?:<\?xml[^>]*\?>\s*+)?<timesheet>((?:\s*+<([^<>/\s]++)>[^<]*+</\2>)*+)\s*+</timesheet>\s*+\z"
 )
-XML_CHILD_PATTERN = r"<([^<>/\s]+)>([^<]*)</\1>"
+XML_CHILD_PATTERN = r"<([^<>/\s]++)>([^<]*+)</\1>"
 # A CSV field is bare (no quote, comma or newline) or quoted with inner quotes doubled.
-# The quoted form is written as an unrolled loop: Java's regex engine recurses once
-# per repetition of a group, so "(?:[^"]|"")*" would overflow on a long value, while
-# this form repeats the group only at doubled quotes.
-_QUOTED = r'"[^"]*(?:""[^"]*)*"'
-_CSV_FIELD = rf'(?:{_QUOTED}|[^",\n]*)'
-_CSV_RECORD = rf"{_CSV_FIELD}(?:,{_CSV_FIELD})*"
+# Repetitions are possessive: nothing they match is ever given back, and Java's regex
+# engine then loops instead of recursing, so wide files and long values fit any stack.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_CSV_FIELD = rf'(?:{_QUOTED}|[^",\n]*+)'
+_CSV_RECORD = rf"{_CSV_FIELD}(?:,{_CSV_FIELD})*+"
 CSV_DOCUMENT_PATTERN = rf"(?s)\A({_CSV_RECORD})\n({_CSV_RECORD})\z"
-CSV_FIELD_PATTERN = rf',({_QUOTED}|[^",\n]*)'
+CSV_FIELD_PATTERN = rf',({_QUOTED}|[^",\n]*+)'
 
 
 def _col(c) -> Column:
@@ -51,18 +50,28 @@ def with_first_per_key(df: DataFrame, entries: str, out: str) -> DataFrame:
 
 
 def _entries(keys: Column, values: Column) -> Column:
-    return F.transform(keys, lambda k, i: F.struct(normalize_key(k).alias("k"), F.get(values, i).alias("v")))
+    return F.zip_with(keys, values, lambda k, v: F.struct(normalize_key(k).alias("k"), v.alias("v")))
 
 
 def strip_bom(text) -> Column:
     return F.regexp_replace(_col(text), _BOM, "")
 
 
+def parse_json(text) -> Column:
+    """The JSON value a text holds as a variant, NULL when it is not valid JSON.
+
+    The parser stops after the first value and ignores what follows, so the text is read as
+    the first of exactly two array elements: a cut or doubled value then shows."""
+    pair = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("\n,0]")))
+    only = F.try_variant_get(pair, "$[1]", "variant").isNotNull() & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(only, F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def json_entries(text: Column) -> Column:
     """Ordered entries of a JSON object, NULL when the text is not one object.
 
     String members keep their value; other members are given as JSON text."""
-    v = F.try_parse_json(text)
+    v = parse_json(text)
     members = F.try_variant_get(v, "$", "map<string,variant>")
     as_text = F.transform(
         F.map_entries(members),

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docflow.functions import frames, html, names
+from docflow.functions.payloads import parse_json
 
 ELEMENT_TYPE = "struct<element_type:string,content:string,has_content:boolean>"
 INVALID_JSON_MESSAGE = "decoder output is not valid JSON"
@@ -72,7 +73,7 @@ def with_parsed(docs: DataFrame) -> DataFrame:
     """Add ``parsed`` (the decoder text as a variant, NULL when not valid JSON), ``ok``
     and ``elements`` (the typed members of ``document.elements``; empty when it is
     missing or not an array)."""
-    parsed = frames.spread(docs).withColumn("parsed", F.try_parse_json("parsed_content"))
+    parsed = frames.spread(docs).withColumn("parsed", parse_json("parsed_content"))
     members = F.try_variant_get("parsed", "$.document.elements", "array<variant>")
     elements = F.transform(
         members,
@@ -131,7 +132,7 @@ def table_elements(parsed: DataFrame) -> DataFrame:
 
 def decode_failures(docs: DataFrame) -> DataFrame:
     """Documents the decoder could not read or whose output is unusable, with the reason."""
-    parsed = docs.withColumn("_ok", F.try_parse_json("parsed_content").isNotNull())
+    parsed = docs.withColumn("_ok", parse_json("parsed_content").isNotNull())
     bad = F.col("decode_error").isNotNull() | F.col("parsed_content").isNull() | ~F.col("_ok")
     reason = (
         F.when(F.col("length") == 0, "empty_file")

@@ -54,13 +54,11 @@ def check_schema(df: DataFrame) -> DataFrame:
 
 def refuse_nulls(df: DataFrame) -> DataFrame:
     """Rows pass unchanged; a NULL in a required column fails the job that reads them."""
-    cols = []
-    for c in LEDGER_COLUMNS:
-        if c in REQUIRED_COLUMNS:
-            cols.append(F.when(F.col(c).isNull(), F.raise_error(F.lit(f"ledger column {c} holds NULL"))).otherwise(F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    return df.select(*cols)
+    complete = F.lit(True)
+    for c in reversed(REQUIRED_COLUMNS):
+        complete = F.when(F.col(c).isNull(), F.raise_error(F.lit(f"ledger column {c} holds NULL")).cast("boolean")).otherwise(complete)
+    # A filter is evaluated even where no column is read, as in a count.
+    return df.filter(complete)
 
 
 def _read_existing(spark: SparkSession, location: str) -> DataFrame | None:

@@ -80,8 +80,11 @@ def _exact_number(text: Column) -> Column:
 def standardize(fields_df: DataFrame) -> DataFrame:
     """Typed columns of each readable file, plus its fields; the period comes from the
     leftmost numeric range of the file name."""
-    key = F.regexp_extract(names.base_name("source_file"), names.NUMERIC_RANGE_PATTERN, 1)
-    return _standardize_with_key(frames.keep_rows(fields_df, F.col("ok")), key)
+    return _standardize_with_key(frames.keep_rows(fields_df, F.col("ok")), _name_key())
+
+
+def _name_key() -> Column:
+    return F.regexp_extract(names.base_name("source_file"), names.NUMERIC_RANGE_PATTERN, 1)
 
 
 def failed_rules(period_valid: Column, hours_valid: Column) -> Column:
@@ -111,22 +114,12 @@ def checked_rows(bronze: DataFrame) -> DataFrame:
 
     Silver rows are filled; error rows keep their typed columns unfilled with their
     fields and failed rules, and unreadable payloads fail ``payload_parse``."""
-    read = payload_fields(bronze)
-    typed = expectations(standardize(read))
-    readable = typed.select(
-        *SILVER_COLUMNS, "fields", "failed_rules",
-    )
-    unreadable = frames.keep_rows(read, ~F.col("ok")).select(
-        "source_file",
-        *[F.lit(None).cast("string").alias(c) for c in ("worker", "site", "buyer", "supplier")],
-        F.lit(None).cast("timestamp").alias("submitted_at"),
-        F.lit(None).cast("date").alias("period_start"),
-        F.lit(None).cast("date").alias("period_end"),
-        F.lit(None).cast(HOURS_TYPE).alias("hours"),
-        F.lit(None).cast("map<string,string>").alias("fields"),
-        F.array(F.lit(PARSE_RULE)).alias("failed_rules"),
-    )
-    rows = readable.unionByName(unreadable)
+    typed = expectations(_standardize_with_key(payload_fields(bronze), _name_key()))
+    # An unreadable file has no fields, so only its period could be filled, from its name.
+    readable = F.col("fields").isNotNull()
+    rows = typed.select(
+        *[F.when(readable, F.col(c)).alias(c) if c.startswith("period_") else F.col(c) for c in SILVER_COLUMNS],
+        "fields", F.when(readable, F.col("failed_rules")).otherwise(F.array(F.lit(PARSE_RULE))).alias("failed_rules"))
     passing = F.size("failed_rules") == 0
     filled = {
         "worker": F.coalesce(F.col("worker"), F.lit(MISSING_TEXT)),

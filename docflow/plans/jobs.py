@@ -307,7 +307,11 @@ def silver_fill_nulls(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def silver_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    return medallion.errors_of(_checked(spark, base_dir))
+    """Load Silver and return its error table as written."""
+    tables_, work = _layers(spark, "quarantine")
+    runs.bronze_load(src.export_files(spark, base_dir), tables_)
+    runs.silver_load(spark, tables_, work)
+    return spark.read.parquet(tables_.errors)
 
 
 def expectation_failure_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,9 +10,10 @@ inside the file name, so a run that stops half-way can simply be run again.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from docflow.functions import frames, names
@@ -165,14 +166,13 @@ def append_bronze(batch: DataFrame, bronze_location: str) -> int:
     """Append the Bronze rows of ``batch`` (export-file rows) whose file is not yet in
     Bronze; returns how many were new. Replaying a batch appends nothing."""
     spark = batch.sparkSession
-    new = medallion.new_bronze_rows(batch, read_if_exists(spark, bronze_location)).cache()
-    try:
-        n = new.count()
-        if n:
-            new.write.mode("append").parquet(bronze_location)
-        return n
-    finally:
-        new.unpersist()
+    known = read_if_exists(spark, bronze_location)
+    new = medallion.new_bronze_rows(batch, known)
+    if known is not None and new.select("source_file").isEmpty():
+        return 0
+    written = Observation()
+    new.observe(written, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(bronze_location)
+    return written.get["n"]
 
 
 def bronze_load(outputs: DataFrame, tables: LayerTables) -> DataFrame:
@@ -182,17 +182,20 @@ def bronze_load(outputs: DataFrame, tables: LayerTables) -> DataFrame:
 
 def append_silver(bronze_rows: DataFrame, tables: LayerTables, work_dir: str) -> int:
     """Check the Bronze rows not yet in Silver or its error table and append each to
-    exactly one of them; returns how many rows were new."""
+    exactly one of them; returns how many rows were new. Each attempt stores its rows in a
+    folder of its own, so a stopped run or a replayed batch can use the same ``work_dir``."""
     spark = bronze_rows.sparkSession
     todo = bronze_rows
     for location in (tables.silver, tables.errors):
         todo = frames.without_known(todo, read_if_exists(spark, location), "source_file")
-    checked = store(medallion.checked_rows(todo), f"{work_dir}/checked")
+    checked = store(medallion.checked_rows(todo), f"{work_dir}/checked-{uuid.uuid4().hex[:12]}")
+    counts = {r["layer"]: r["count"] for r in checked.groupBy("layer").count().collect()}
     silver = checked.filter(F.col("layer") == "silver").select(*medallion.SILVER_COLUMNS)
     errors = checked.filter(F.col("layer") == "error").select(*medallion.SILVER_COLUMNS, "fields", "failed_rules")
-    silver.write.mode("append").parquet(tables.silver)
-    errors.write.mode("append").parquet(tables.errors)
-    return spark.read.parquet(f"{work_dir}/checked").count()
+    for rows, layer, location in ((silver, "silver", tables.silver), (errors, "error", tables.errors)):
+        if layer in counts or read_if_exists(spark, location) is None:
+            rows.write.mode("append").parquet(location)
+    return sum(counts.values())
 
 
 def silver_load(spark: SparkSession, tables: LayerTables, work_dir: str) -> DataFrame:
