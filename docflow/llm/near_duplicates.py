@@ -107,10 +107,11 @@ def _thresholds(n: int, agree: np.ndarray, grouped: list[list[int]], distance: i
 
 def probe_masks(n: int, together: np.ndarray, distance: int) -> list[int]:
     """Bit masks (signed numbers): fingerprints within ``distance`` agree under at least one."""
-    share = np.diag(together) / max(n, 1)
+    n = max(n, 1)
+    share = np.diag(together) / n
     plans = []
     for groups in range(1, min(2 * distance + 2, 12)):
-        grouped = _grouped_bits(max(n, 1), together, groups)
+        grouped = _grouped_bits(n, together, groups)
         plans.append((*_thresholds(n, share ** 2 + (1 - share) ** 2, grouped, distance), grouped))
     _, chosen, grouped = min(plans, key=lambda p: p[0])
     masks = []
