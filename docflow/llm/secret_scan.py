@@ -46,11 +46,6 @@ def running_totals(numbers: Column) -> Column:
     return F.flatten(F.transform(blocks, lambda block, i: F.slice(add(F.get(starts, i), block), 2, _BLOCK)))
 
 
-def _found(text: str, pattern: str, kind: int) -> tuple[Column, Column]:
-    """The matches of a pattern, and a function of them: their spans in code points."""
-    return F.regexp_extract_all(F.col(text), F.lit(pattern), F.lit(0)), F.lit(kind)
-
-
 def _spans(found: str, pattern: str, kind: int) -> Column:
     """``start, kind, end, match`` of every match, given the matches' own column."""
     gaps = F.transform(F.split("text", pattern, -1), lambda gap: F.char_length(gap))

@@ -64,7 +64,7 @@ def test_rules_are_learned_from_labels(spark):
 def test_secrets_and_their_places(spark):
     # Made-up credentials.
     key, number = "AKIA" + "Q7" * 8, "0123456789abcdef" * 2
-    noise = "tG7kQ2xVb9LmZ4wRc8JpY1sNd6HfX3aUe5Kq0ToWi" * 1
+    noise = "tG7kQ2xVb9LmZ4wRc8JpY1sNd6HfX3aUe5Kq0ToWi"
     text = f"😀 password: 'hunter22' token=abc {key} {number} and {noise} thisisjustalongwordwithoutanymeaning"
     row = secret_scan.scan_secrets(make_docs(spark, [(1, text), (2, None)])).orderBy("doc_id").collect()
     place = lambda kind, s: f"{kind}:{text.index(s)}:{text.index(s) + len(s)}"
