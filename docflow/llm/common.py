@@ -32,6 +32,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return store(df, f"{new_run_dir(df.sparkSession, name)}/{name}")
 
 
+def dealt_out(rows: DataFrame) -> DataFrame:
+    """Few aggregated rows dealt out by all their columns. A join by their key then shuffles both
+    of its sides, which lets Spark split a key that has very many rows on the other side."""
+    return rows.repartition(*rows.columns)
+
+
 def task_count(spark: SparkSession) -> int:
     """Number of reduce tasks the session plans for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docflow.llm.common import stored
+from docflow.llm.common import dealt_out, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -13,8 +13,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     component. ``links`` has two columns of numbers; order, repeats and loops don't matter.
 
     Large-star and small-star steps alternate until nothing changes (Kiveris et al.,
-    "Connected components in MapReduce and beyond", 2014). The smallest neighbours are stored
-    before they are joined, so that Spark can split the links of a node that has very many."""
+    "Connected components in MapReduce and beyond", 2014). Each round is a stored table."""
     a, b = (F.col(c) for c in links.columns)
     edges = stored(links.filter(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).distinct(), "links")
     seen = None
@@ -24,8 +23,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             return edges
         seen = state
         both = edges.union(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
-        lowest = stored(both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("low")), "lowest")
-        large = stored(both.filter("root > node").join(lowest, "node").select(F.col("root").alias("node"), F.col("low").alias("root")).distinct(), "large-star")
-        lowest = stored(large.groupBy("node").agg(F.min("root").alias("low")), "lowest")
-        small = large.join(lowest, "node").filter("root > low").select(F.col("root").alias("node"), F.col("low").alias("root"))
+        lowest = dealt_out(both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("low")))
+        large = both.filter("root > node").join(lowest, "node").select(F.col("root").alias("node"), F.col("low").alias("root")).distinct()
+        lowest = large.groupBy("node").agg(F.min("root").alias("low"))
+        small = large.join(dealt_out(lowest), "node").filter("root > low").select(F.col("root").alias("node"), F.col("low").alias("root"))
         edges = stored(small.union(lowest).distinct(), "links")

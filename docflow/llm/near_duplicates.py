@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docflow.llm.common import documents, stored, task_count
+from docflow.llm.common import dealt_out, documents, stored, task_count
 from docflow.llm.components import connected_components
 
 BITS = 64
@@ -146,7 +146,7 @@ def close_fingerprints(prints: DataFrame, distance: int = DISTANCE, block: int =
     masks = probe_masks(*_bit_statistics(prints), distance)
     keys = prints.select("fingerprint", F.explode(F.array(*[
         F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(m))) for i, m in enumerate(masks)])).alias("key"))
-    large = stored(keys.groupBy("key").count().filter(F.col("count") > block), "large-keys")
+    large = dealt_out(keys.groupBy("key").count().filter(F.col("count") > block))
     blocks = F.coalesce(F.ceil(F.col("count") / block), F.lit(1)).cast("int")
     own = F.pmod(F.xxhash64(F.lit("block"), "fingerprint"), F.col("blocks")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.xxhash64("key", F.least("own", other), F.greatest("own", other)))
@@ -172,7 +172,7 @@ def group_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, distanc
     roots = connected_components(close_fingerprints(nodes, distance))
     nodes = (nodes.join(roots, nodes["fingerprint"] == roots["node"], "left")
              .select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")))
-    smallest = stored(nodes.groupBy("root").agg(F.min("first").alias("component_id")), "smallest")
+    smallest = dealt_out(nodes.groupBy("root").agg(F.min("first").alias("component_id")))
     named = nodes.join(smallest, "root").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
