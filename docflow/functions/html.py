@@ -33,7 +33,6 @@ EDGE_SPACE_PATTERN = r"(?U)\A[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
 
 ROW_TYPE = "array<struct<ths:array<string>,tds:array<string>>>"
 PAIR_TYPE = "struct<row_pos:int,cell_pos:int,rule:int,field:string,value:string>"
-_STATE_TYPE = "struct<R:array<string>,hs:array<array<string>>>"
 
 
 def _col(c) -> Column:
@@ -84,13 +83,15 @@ def _sets_headers(r: Column) -> Column:
 
 def headers_before(rows) -> Column:
     """For each cleaned row, the header list remembered when that row is read."""
-    zero = F.struct(F.array().cast("array<string>").alias("R"), F.array().cast("array<array<string>>").alias("hs")).cast(_STATE_TYPE)
-
-    def step(acc, r):
-        new_r = F.when(_sets_headers(r), F.filter(r["ths"], _nonempty)).otherwise(acc["R"])
-        return F.struct(new_r.alias("R"), F.concat(acc["hs"], F.array(acc["R"])).alias("hs")).cast(_STATE_TYPE)
-
-    return F.aggregate(_col(rows), zero, step, lambda acc: acc["hs"])
+    rows = _col(rows)
+    sets = F.filter(
+        F.transform(rows, lambda r, i: F.struct(i.alias("at"), F.when(_sets_headers(r), F.filter(r["ths"], _nonempty)).alias("headers"))),
+        lambda h: h["headers"].isNotNull(),
+    )
+    none = F.struct(F.lit(-1).alias("at"), F.array().cast("array<string>").alias("headers"))
+    # Headers hold for the rows after their own, up to and including the next header row.
+    ends = F.concat(F.transform(sets, lambda h: h["at"]), F.array(F.size(rows) - 1))
+    return F.flatten(F.zip_with(F.concat(F.array(none), sets), ends, lambda h, end: F.array_repeat(h["headers"], end - h["at"])))
 
 
 def _zip_pairs(row_pos, keys, vals, n, rule: int) -> Column:

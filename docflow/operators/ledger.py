@@ -279,7 +279,7 @@ def period_ledger_rows(reconciled: DataFrame, run_ts: str = DEFAULT_RUN_TS) -> D
 def source_ledger_rows(docs: DataFrame, matches: DataFrame, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Ledger rows of a reconciliation by source; unmatched sources carry the decoder's
     error when there is one, else the no-match message with their period key."""
-    src = documents.pdf_sources(docs).join(docs.select("path", "decode_error"), "path")
+    src = docs.select(names.base_name("path").alias("name"), "decode_error").filter(names.has_suffix("name", (".pdf",)))
     joined = src.join(matches.select("name", "output_file_name", "output_file_format"), "name", "left")
     matched = F.col("output_file_name").isNotNull()
     reason = F.coalesce(F.substring("decode_error", 1, ERROR_MESSAGE_LIMIT), no_match_message(names.match_key("name")))

@@ -22,9 +22,20 @@ WRITE_STATUS_SCHEMA = "output_file_name string, path string, n_bytes bigint, wri
 ERROR_MESSAGE_LIMIT = 500
 
 
+def resolved(location: str) -> str:
+    """``location`` as Spark resolves it: a path without a scheme lies in the cluster's default
+    file system, not on the disk of whichever machine opens it."""
+    spark = SparkSession.getActiveSession()
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def _filesystem(folder: str):
+    """The file system of a resolved location, and the path in it."""
     import pyarrow.fs as pafs
 
+    if folder.startswith("file:"):
+        return pafs.LocalFileSystem(), "/" + folder.removeprefix("file:").lstrip("/")
     return pafs.FileSystem.from_uri(folder) if "://" in folder else (pafs.LocalFileSystem(), folder)
 
 
@@ -57,7 +68,7 @@ def _file_writer(folder: str):
 def write_payloads(rows: DataFrame, folder: str) -> DataFrame:
     """Lazily write each row's ``payload`` to ``folder/<output_file_name>``; one status
     row per input row. Names must be unique (see :func:`write_named_files`)."""
-    return rows.select("output_file_name", "path", "payload").mapInPandas(_file_writer(folder), WRITE_STATUS_SCHEMA)
+    return rows.select("output_file_name", "path", "payload").mapInPandas(_file_writer(resolved(folder)), WRITE_STATUS_SCHEMA)
 
 
 def one_row_per_name(rows: DataFrame) -> DataFrame:
@@ -79,7 +90,7 @@ def exists(location: str) -> bool:
     """True when a file or folder is at ``location``."""
     import pyarrow.fs as pafs
 
-    fs, path = _filesystem(location)
+    fs, path = _filesystem(resolved(location))
     return fs.get_file_info(path).type != pafs.FileType.NotFound
 
 
@@ -101,6 +112,7 @@ def _empty_files(spark: SparkSession, folder: str, glob: str | None = None) -> D
 
     import pyarrow.fs as pafs
 
+    folder = resolved(folder)
     fs, root = _filesystem(folder)
     prefix = folder[: len(folder) - len(root)] if folder.endswith(root) else ""
     rows = []
@@ -108,8 +120,7 @@ def _empty_files(spark: SparkSession, folder: str, glob: str | None = None) -> D
         hidden = info.base_name.startswith((".", "_"))
         if info.type == pafs.FileType.File and info.size == 0 and not hidden:
             if glob is None or fnmatch.fnmatchcase(info.base_name, glob):
-                location = prefix + info.path if prefix else "file:" + info.path if "://" not in folder else info.path
-                rows.append((location, 0, info.mtime))
+                rows.append((prefix + info.path, 0, info.mtime))
     return spark.createDataFrame(rows, "path string, length bigint, modification_time timestamp")
 
 
@@ -183,7 +194,7 @@ def latest_generation(location: str) -> str | None:
     a half-written table and earlier generations are left in place."""
     import pyarrow.fs as pafs
 
-    fs, root = _filesystem(location)
+    fs, root = _filesystem(resolved(location))
     names_found = sorted(
         (i.base_name for i in fs.get_file_info(pafs.FileSelector(root, allow_not_found=True))
          if i.type == pafs.FileType.Directory and i.base_name.startswith(GENERATION_PREFIX)),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from docflow.operators import documents, ledger, records
 from docflow.plans import runs
 from docflow.session import new_run_dir
+from docflow.sources import files
 from docflow.streaming import layers
 from tests.helpers import decoder_text, docs_frame, exports_frame, ledger_frame, WHEN
 
@@ -185,3 +186,13 @@ def test_flat_file_folder_streams_into_bronze(spark, run_dir):
     assert bronze.count() == 3
     assert sorted(r.format for r in bronze.collect()) == ["json", "json", "json"]
     assert bronze.filter(F.col("payload").contains('"Worker": "W3"')).count() == 1
+
+
+def test_folders_resolve_as_spark_resolves_them(spark, tmp_path):
+    rows = spark.createDataFrame([("a.csv", "/in/a.pdf", "x"), ("b.csv", "/in/b.pdf", "")], "output_file_name string, path string, payload string")
+    folder = f"file:{tmp_path}/out"
+    assert not files.exists(folder)
+    assert all(r["written"] for r in files.write_named_files(rows, folder).collect())
+    for form in (folder, f"file://{tmp_path}/out", f"{tmp_path}/out"):
+        assert files.exists(form)
+        assert {r["path"] for r in files.list_folder(spark, form).collect()} == {f"file:{tmp_path}/out/a.csv", f"file:{tmp_path}/out/b.csv"}
