@@ -11,7 +11,10 @@ from __future__ import annotations
 import math
 import uuid
 from collections import Counter, defaultdict
+from contextlib import nullcontext
+from decimal import MAX_EMAX, MIN_EMIN, Context, Decimal, localcontext
 from functools import lru_cache
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,6 +29,10 @@ ROUNDS = 2
 # Probability of a character that no piece covers.
 UNKNOWN = 1e-9
 REMEMBERED = 1 << 20
+# Products over words of up to this many characters stay above the smallest float; those over
+# longer ones are decimals, whose exponents have room for any word.
+FLOAT_LENGTH = 30
+_WIDE = Context(prec=17, Emin=MIN_EMIN, Emax=MAX_EMAX)
 
 
 def held_out() -> Column:
@@ -33,36 +40,61 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def _forward(found, word: str, n: int) -> tuple[list[list[float]], list]:
+@lru_cache(REMEMBERED)
+def _wide(chance: float) -> Decimal:
+    return _WIDE.create_decimal_from_float(chance)
+
+
+def _forward(found, word: str, n: int, reach: int | None = None) -> tuple[list, list]:
     """For every place, the summed probability of all segmentations up to it, by language; and
-    the pieces used: ``(start, end, piece, probabilities)``."""
-    sums = [[1.0] * n] + [None] * len(word)
-    used, reached = [], 0
-    for last, (length, piece, chances) in found.iter(word):
-        while reached <= last:
-            sums[reached + 1] = [UNKNOWN * s for s in sums[reached]]
-            reached += 1
-        start = last + 1 - length
-        used.append((start, last + 1, piece, chances))
-        sums[last + 1] = [t + s * p for t, s, p in zip(sums[last + 1], sums[start], chances)]
-    while reached < len(word):
-        sums[reached + 1] = [UNKNOWN * s for s in sums[reached]]
-        reached += 1
+    the pieces used: ``(start, end, piece, probabilities)``. Given the length of the longest piece
+    as ``reach``, only sums that later ones need are held, and no pieces.
+
+    The numbers of long words are decimals, to be used under ``_WIDE``."""
+    long = len(word) > FLOAT_LENGTH
+    one, unknown = (Decimal(1), _wide(UNKNOWN)) if long else (1.0, UNKNOWN)
+    sums, used = [[one] * n], []
+    for last, match in chain(found.iter(word), [(len(word) - 1, None)]):
+        while len(sums) <= last + 1:
+            sums.append([unknown * s for s in sums[-1]])
+            if reach and len(sums) > reach + 1:
+                sums[-reach - 2] = None
+        if match:
+            length, piece, chances = match
+            if long:
+                chances = [_wide(p) for p in chances]
+            start = last + 1 - length
+            if not reach:
+                used.append((start, last + 1, piece, chances))
+            sums[-1] = [t + s * p for t, s, p in zip(sums[-1], sums[start], chances)]
     return sums, used
 
 
+def log_probabilities(found, word: str, n: int, reach: int) -> tuple[float, ...]:
+    """The logarithm of a word's summed probability in each of ``n`` languages."""
+    if len(word) <= FLOAT_LENGTH:
+        return tuple(map(math.log, _forward(found, word, n, reach)[0][-1]))
+    with localcontext(_WIDE):
+        return tuple(float(s.ln()) for s in _forward(found, word, n, reach)[0][-1])
+
+
 def expected_pieces(found, word: str) -> Counter:
     """How often each piece is expected in the segmentations of a word, for one language."""
-    sums, used = _forward(found, word, 1)
-    after = [0.0] * len(word) + [1.0]
-    by_start = defaultdict(list)
-    for start, end, piece, chances in used:
-        by_start[start].append((end, piece, chances[0]))
-    counts: Counter = Counter()
-    for start in range(len(word) - 1, -1, -1):
-        after[start] = UNKNOWN * after[start + 1] + sum(p * after[end] for end, _, p in by_start[start])
-        for end, piece, p in by_start[start]:
-            counts[piece] += sums[start][0] * p * after[end] / sums[-1][0]
+    with localcontext(_WIDE) if len(word) > FLOAT_LENGTH else nullcontext():
+        sums, used = _forward(found, word, 1)
+        total = sums[-1][0]
+        unknown = type(total)(UNKNOWN)
+        after = [type(total)(0)] * len(word) + [type(total)(1)]
+        counts: Counter = Counter()
+        place = len(word)
+        # Pieces come in order of their ends, so all that follows an end is summed when it is reached.
+        for start, end, piece, (p,) in reversed(used):
+            while place > end:
+                after[place - 1] += unknown * after[place]
+                place -= 1
+            share = p * after[end]
+            after[start] += share
+            counts[piece] += float(sums[start][0] * share / total)
     return counts
 
 
@@ -115,11 +147,11 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, model_file: str | N
         languages, chances = model.value
         found = automaton({p: (len(p), p, c) for p, c in chances.items()})
 
+        reach = max(map(len, chances))
+
         @lru_cache(REMEMBERED)
         def logs(word: str) -> tuple[float, ...]:
-            # Long words are scored in parts, so that products stay above zero.
-            return tuple(map(sum, zip(*[[math.log(s) for s in _forward(found, word[i:i + 24], len(languages))[0][-1]]
-                                        for i in range(0, len(word), 24)])))
+            return log_probabilities(found, word, len(languages), reach)
         return logs
 
     def run(batches):

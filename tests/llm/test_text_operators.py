@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -15,7 +17,7 @@ import corpus_pipeline
 from docflow.llm import (decontamination, language_id, license_scan, near_duplicates, quality_rules,
                          repeated_text, secret_scan, source_mix, token_counts, toxicity)
 from docflow.llm.components import connected_components
-from docflow.llm.pieces import default_model, load_pieces
+from docflow.llm.pieces import automaton, default_model, load_pieces
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, spans string, count long"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -163,6 +165,24 @@ def test_languages_on_held_out_rows(spark, sf001):
     assert known.filter("lang = lang_pred").count() >= 0.97 * known.count()
 
 
+def test_long_words_are_summed_whole(spark):
+    chances = {"a": 0.01, "ab": 0.02, "ba": 0.005}
+    found = automaton({p: (len(p), p, (c,)) for p, c in chances.items()})
+    for word in ("ab" * 6, "ab" * 300, "abx" * 150):
+        sums = [Fraction(1)]
+        for end in range(1, len(word) + 1):
+            sums.append(Fraction(language_id.UNKNOWN) * sums[-1] + sum(
+                Fraction(c) * sums[end - len(p)] for p, c in chances.items() if word[:end].endswith(p)))
+        expected = math.log(sums[-1].numerator) - math.log(sums[-1].denominator)
+        assert language_id.log_probabilities(found, word, 1, 2)[0] == pytest.approx(expected, rel=1e-12)
+        counts = language_id.expected_pieces(found, word)
+        assert counts["ab"] == pytest.approx(word.count("ab"), rel=1e-3)
+    # Made-up texts with an encoded word of several hundred characters.
+    code = "".join(random.Random(6).choice("ABCDEFabcdef0123456789+/") for _ in range(700))
+    texts = spark.createDataFrame([(1, f"the house and the garden {code}", "en"), (2, f"das Haus und der Garten {code}", "de")], "doc_id long, text string, lang string")
+    assert {r.doc_id: r.lang_pred for r in language_id.identify_languages(texts, texts).collect()} == {1: "en", 2: "de"}
+
+
 def test_toxicity_on_held_out_rows(spark, data_root):
     folder = f"{data_root}/sf0.1"
     scores = toxicity.document_toxicity(spark, folder).filter("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
