@@ -21,6 +21,11 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def text_hash(text: Column | str = "text") -> Column:
+    """A hash that tells rows with the same id, or none, apart by their texts."""
+    return F.xxhash64(F.col(text).cast("string") if isinstance(text, str) else text.cast("string"))
+
+
 def word_array(text: Column) -> Column:
     """The words of a text, in order."""
     return F.array_remove(F.split(F.regexp_replace(text, "[\\x09-\\x0D]", " "), " "), "")

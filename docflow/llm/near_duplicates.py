@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docflow.llm.common import dealt_out, documents, stored, task_count
+from docflow.llm.common import dealt_out, documents, stored, task_count, text_hash
 from docflow.llm.components import connected_components
 
 BITS = 64
@@ -48,14 +48,17 @@ def fingerprint(text: bytes | None, shingle: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * ones > len(hashes)).view(">i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, fingerprint`` of every row."""
+def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS, hashed: bool = False) -> DataFrame:
+    """``doc_id, fingerprint`` of every row, and ``text_hash`` if ``hashed``."""
+    more = ["text_hash"] if hashed else []
+
     def run(batches):
         for batch in batches:
             texts = batch.column(1).cast(pa.binary())
-            yield pa.record_batch([batch.column(0), pa.array([fingerprint(t.as_py(), shingle) for t in texts], pa.int64())],
-                                  names=["doc_id", "fingerprint"])
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, fingerprint long")
+            yield pa.record_batch([batch.column(0), pa.array([fingerprint(t.as_py(), shingle) for t in texts], pa.int64()), *batch.columns[2:]],
+                                  names=["doc_id", "fingerprint", *more])
+    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *[text_hash().alias(c) for c in more])
+            .mapInArrow(run, ", ".join(f"{c} long" for c in ["doc_id", "fingerprint", *more])))
 
 
 def _bit_statistics(prints: DataFrame) -> tuple[int, np.ndarray]:
@@ -161,6 +164,13 @@ def close_fingerprints(prints: DataFrame, distance: int = DISTANCE, block: int =
     return keys.groupBy("shard").applyInArrow(run, "a long, b long")
 
 
+def _rooted(nodes: DataFrame, distance: int) -> DataFrame:
+    """``fingerprint, first, root``: the component of every distinct fingerprint."""
+    roots = connected_components(close_fingerprints(nodes, distance))
+    return (nodes.join(roots, nodes["fingerprint"] == roots["node"], "left")
+            .select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")))
+
+
 def group_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
     """``doc_id, fingerprint, component_id``, one row per row of ``docs``.
 
@@ -169,20 +179,23 @@ def group_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, distanc
     any other; a component in which all ids are null has a null id."""
     prints = stored(fingerprints(docs, shingle), "fingerprints")
     nodes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "nodes")
-    roots = connected_components(close_fingerprints(nodes, distance))
-    nodes = (nodes.join(roots, nodes["fingerprint"] == roots["node"], "left")
-             .select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")))
+    nodes = _rooted(nodes, distance)
     smallest = dealt_out(nodes.groupBy("root").agg(F.min("first").alias("component_id")))
     named = nodes.join(smallest, "root").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def distinct_documents(docs: DataFrame, **options) -> DataFrame:
-    """One row of ``docs`` per group of near-duplicates: the one with the smallest id. Rows
-    without an id are kept only if their whole group has none, and then one of them."""
-    groups = group_near_duplicates(docs, **options)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept"]), "left_semi").dropDuplicates(["doc_id"])
+def distinct_documents(docs: DataFrame, shingle: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
+    """One row of ``docs`` per group of near-duplicates: the one with the smallest id, among those
+    with equal ids the one with the smallest hash of its text. A row without an id is kept only if
+    its whole group has none."""
+    prints = stored(fingerprints(docs, shingle, hashed=True), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash"))
+    nodes = _rooted(stored(prints.groupBy("fingerprint").agg(first.alias("first")), "nodes"), distance)
+    kept = nodes.groupBy("root").agg(F.min("first").alias("first")).select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_hash").alias("kept_hash"))
+    # Rows equal in id and text are in one group, and one of them is enough.
+    return (docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]) & (text_hash(docs["text"]) == kept["kept_hash"]), "left_semi")
+            .dropDuplicates(["doc_id", "text"]))
 
 
 def document_near_duplicates(spark, folder: str) -> DataFrame:

@@ -107,6 +107,13 @@ def test_near_duplicates_match_all_pairs(spark, odd_texts):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(least.values())) and kept.columns == docs.columns
 
 
+def test_every_group_keeps_a_row_whatever_the_ids(spark):
+    a, b, c, d = (invented(90 + i, 80) for i in range(4))
+    docs = make_docs(spark, [(None, a), (None, b), (None, b), (7, c), (7, d), (7, d), (8, c)])
+    kept = Counter((r.doc_id, r.text) for r in near_duplicates.distinct_documents(docs).collect())
+    assert kept == Counter([(None, a), (None, b), (7, c), (7, d)])
+
+
 def test_large_keys_are_compared_in_blocks(spark):
     rng = random.Random(5)
     prints = {sum(1 << b for b in rng.sample(range(20), 3)) for _ in range(300)}
