@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docflow.llm.common import SPACE, documents, stored, text_or_empty, word_array
+from docflow.llm.common import SPACE, documents, stored, text_hash, text_or_empty, word_array
 from docflow.sources.tables import read_table
 
 MIN_WORDS = 50
@@ -38,7 +38,7 @@ def _after(array: str, n: int) -> Column:
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and counts over the whole text (null: no words).
+    """``doc_id``, ``text_hash`` and counts over the whole text (null: no words).
 
     ``n_repeat_words`` counts the words that lie in a window of three words found twice or
     more. A window's hash and place share one number, hash first, so that sorting the numbers
@@ -49,12 +49,12 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         F.transform(words, lambda w: F.xxhash64(w)).alias("hashes"),
         F.char_length(F.array_join(words, "")).alias("chars")))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACE}]"))
-    rows = docs.select("doc_id", text_or_empty().alias("text")).select(
-        "doc_id", F.element_at(words, 1).alias("words"), lines.alias("lines"),
+    rows = docs.select("doc_id", text_hash().alias("text_hash"), text_or_empty().alias("text")).select(
+        "doc_id", "text_hash", F.element_at(words, 1).alias("words"), lines.alias("lines"),
         F.regexp_replace(text, f"[^{SYMBOLS}A-Z]+", "").alias("marks"))
     symbols = F.char_length(F.translate("marks", CAPITALS, ""))
     rows = rows.select(
-        "doc_id", F.col("words.hashes").alias("hashes"),
+        "doc_id", "text_hash", F.col("words.hashes").alias("hashes"),
         F.size("words.hashes").cast("long").alias("n_words"),
         F.col("words.chars").cast("long").alias("word_chars"),
         symbols.cast("long").alias("n_symbols"),
@@ -177,21 +177,25 @@ def decision(rules: list[list[tuple[str, str, float]]]) -> Column:
     return F.lit(True) if verdict is None else verdict.otherwise(True)
 
 
+def _judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """All statistics of every row, ``base_failed`` and ``kept``."""
+    statistics = stored(text_statistics(docs), "statistics")
+    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+    rules = learn_rules(statistics.filter(~failed).join(labels.select("doc_id", "quality"), "doc_id"))
+    return statistics.select("*", failed.alias("base_failed"), (~failed & decision(rules)).alias("kept"))
+
+
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The statistics of every document, ``base_failed`` and ``kept``, one row per row of ``docs``.
 
     Repeated rows get equal verdicts, and a label given more than once counts as often."""
-    statistics = stored(text_statistics(docs), "statistics")
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    rules = learn_rules(statistics.filter(~failed).join(labels.select("doc_id", "quality"), "doc_id"))
-    return statistics.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                             failed.alias("base_failed"), (~failed & decision(rules)).alias("kept"))
+    return _judged(docs, labels).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass the rules; rows that share an id pass if all of them do."""
-    rejected = judge_quality(docs, labels).filter(~F.col("kept")).select("doc_id")
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["doc_id"]), "left_anti")
+    """The rows of ``docs`` that pass the rules, each judged by its own text."""
+    rejected = _judged(docs, labels).filter(~F.col("kept")).select(F.col("doc_id").alias("rejected_id"), F.col("text_hash").alias("rejected_hash"))
+    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["rejected_id"]) & (text_hash(docs["text"]) == rejected["rejected_hash"]), "left_anti")
 
 
 def document_quality(spark, folder: str) -> DataFrame:

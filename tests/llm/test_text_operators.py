@@ -63,6 +63,13 @@ def test_rules_are_learned_from_labels(spark):
     assert quality_rules.judge_quality(make_docs(spark, texts), labels.limit(0)).filter("kept").count() == 200
 
 
+def test_rows_that_share_an_id_are_judged_alone(spark):
+    good = [(None, invented(1, 60)), (None, invented(2, 60)), (5, invented(3, 60))]
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    kept = quality_rules.good_documents(make_docs(spark, [*good, (None, "too short"), (None, None), (5, "short")]), labels).collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter(good)
+
+
 def test_secrets_and_their_places(spark):
     # Made-up credentials.
     key, number = "AKIA" + "Q7" * 8, "0123456789abcdef" * 2
