@@ -86,10 +86,12 @@ def covered_words(text: list[str], item: list[str], least: int = MIN_TILE) -> in
 
 
 def _finder(items: list[tuple], least: int, coverage: float):
-    """A function from a text to its leaked items: ``(item_id, covered, words)``."""
-    texts = {i: words_of(t) for i, t in items}
+    """A function from a text to its leaked items: ``(item_id, covered, words)``. Items may share
+    an id or have none; repeated rows are one item."""
+    items = list(dict.fromkeys(items))
+    texts = [words_of(t) for _, t in items]
     seeds: dict[int, dict[tuple, set]] = defaultdict(lambda: defaultdict(set))
-    for i, words in texts.items():
+    for i, words in enumerate(texts):
         n = min(least, len(words))
         for j in range(len(words) - n + 1 if n else 0):
             seeds[n][tuple(words[j:j + n])].add(i)
@@ -100,7 +102,7 @@ def _finder(items: list[tuple], least: int, coverage: float):
         for n, known in seeds.items():
             for seed in known.keys() & zip(*[words[k:] for k in range(n)]):
                 shared |= known[seed]
-        found = ((i, covered_words(words, texts[i], min(least, len(texts[i]))), len(texts[i])) for i in shared)
+        found = ((items[i][0], covered_words(words, texts[i], min(least, len(texts[i]))), len(texts[i])) for i in sorted(shared))
         return sorted((f for f in found if f[1] >= coverage * f[2]), key=lambda f: (f[0] is None, f[0]))
     return find
 

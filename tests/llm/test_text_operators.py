@@ -215,6 +215,15 @@ def test_reordered_benchmark_passages_are_found(spark):
     assert {r.doc_id for r in decontamination.clean_documents(make_docs(spark, texts), benchmark).collect()} == {2, 4, 5}
 
 
+def test_items_that_share_an_id_are_all_searched(spark):
+    items = [(1, invented(1, 30)), (1, invented(2, 20)), (None, invented(3, 20)), (None, invented(4, 20)), (None, invented(4, 20))]
+    docs = make_docs(spark, [(i, f"{invented(50 + i, 30)} {text}") for i, (_, text) in enumerate(items[:4])] + [(9, invented(9, 40))])
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = Counter((r.doc_id, r.item_id) for r in decontamination.leaked_items(docs, benchmark).collect())
+    assert found == Counter([(0, 1), (1, 1), (2, None), (3, None)])
+    assert [r.doc_id for r in decontamination.clean_documents(docs, benchmark).collect()] == [9]
+
+
 def test_sources_come_near_their_targets(spark):
     rng = random.Random(4)
     docs = make_docs(spark, [(i, " ".join(["w"] * rng.randint(0, 60))) for i in range(900)])
