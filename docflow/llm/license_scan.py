@@ -69,7 +69,8 @@ def match_licenses(docs: DataFrame, templates: DataFrame, similarity: float = SI
     document matches, the best coefficient, and how many passages match.
 
     A passage counts for its most similar licence, ties for the first by name. Templates of fewer
-    than two words match nothing. Rows that share a ``doc_id`` are one document."""
+    than two words match nothing. Rows that share a ``doc_id`` are one document, in which equal passages
+    count once."""
     index = (templates.select("license", bigrams(F.col("text")).alias("own")).filter(F.size("own") > 0)
              .withColumn("template", F.xxhash64("license", "own")).dropDuplicates(["template"])
              .select("template", "license", F.size("own").alias("size"), F.explode("own").alias("bigram")))
@@ -84,14 +85,15 @@ def match_licenses(docs: DataFrame, templates: DataFrame, similarity: float = SI
     text = F.col("text")
     passages = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, r"\n\s*\n"), F.array(text)))
     rows = (docs.select("doc_id", text_or_empty().alias("text")).filter(telling(text))
-            .select("doc_id", F.posexplode(F.filter(passages, telling)).alias("at", "passage"))
-            .select("doc_id", "at", bigrams(F.col("passage")).alias("bigrams"))
+            .select("doc_id", F.explode(F.filter(passages, telling)).alias("passage"))
+            .select("doc_id", F.xxhash64("passage").alias("passage"), bigrams(F.col("passage")).alias("bigrams"))
             .withColumn("n", F.size("bigrams")).filter(F.col("n").between(min(sizes) / room, max(sizes) * room))
-            .select("doc_id", "at", "n", F.explode("bigrams").alias("bigram")))
+            .select("doc_id", "passage", "n", F.explode("bigrams").alias("bigram")))
     shared = rows.join(F.broadcast(index), "bigram").filter((F.col("n") <= F.col("size") * room) & (F.col("size") <= F.col("n") * room))
-    dice = 2 * F.count("*") / (F.col("n") + F.col("size"))
-    alike = shared.groupBy("doc_id", "at", "n", "template", "license", "size").agg(dice.alias("dice")).filter(F.col("dice") >= similarity)
-    best = alike.groupBy("doc_id", "at").agg(F.min(F.struct((-F.col("dice")).alias("rank"), "license")).alias("best"))
+    # Rows may share an id and a passage, whose bigrams then count once.
+    dice = 2 * F.size(F.collect_set("bigram")) / (F.col("n") + F.col("size"))
+    alike = shared.groupBy("doc_id", "passage", "n", "template", "license", "size").agg(dice.alias("dice")).filter(F.col("dice") >= similarity)
+    best = alike.groupBy("doc_id", "passage").agg(F.min(F.struct((-F.col("dice")).alias("rank"), "license")).alias("best"))
     return (best.groupBy("doc_id", F.col("best.license").alias("license"))
             .agg((-F.min("best.rank")).alias("similarity"), F.count("*").alias("passages")))
 

@@ -99,6 +99,12 @@ def test_license_notices(spark):
     assert {(r.doc_id, r.license, round(r.similarity, 2)) for r in found} == {(1, "Apache-2.0", 1.0), (3, "MIT", 1.0)}
 
 
+def test_license_passages_of_rows_that_share_an_id(spark):
+    texts = [(1, "Released under the MIT License."), (1, "Released under the MIT License."), (None, "released under the law"), (None, "see the MIT License")]
+    found = license_scan.match_licenses(make_docs(spark, texts), license_scan.notices(spark)).collect()
+    assert [tuple(r) for r in found] == [(1, "MIT", 1.0, 1)]
+
+
 def test_near_duplicates_match_all_pairs(spark, odd_texts):
     base = invented(9, 400).split()
     near = [(100 + i, " ".join(base[:i] + ["changed"] + base[i + 1:])) for i in range(60)]
