@@ -105,6 +105,14 @@ def test_license_passages_of_rows_that_share_an_id(spark):
     assert [tuple(r) for r in found] == [(1, "MIT", 1.0, 1)]
 
 
+def test_license_notices_amid_prose(spark):
+    mit = "Copyright 2024 Foo. Released under the MIT License. See LICENSE for details."
+    cc = "Texts are licensed under CC BY-SA 4.0, code is released under the MIT License, and so is the rest: released under the MIT License."
+    texts = [(1, mit), (2, cc), (3, "It was released under the old license of MIT."), (4, invented(5, 900) + " " + mit + " " + invented(6, 900))]
+    found = license_scan.match_licenses(make_docs(spark, texts), license_scan.notices(spark)).collect()
+    assert {tuple(r) for r in found} == {(1, "MIT", 1.0, 1), (2, "CC-BY-SA-4.0", 1.0, 1), (2, "MIT", 1.0, 2), (4, "MIT", 1.0, 1)}
+
+
 def test_near_duplicates_match_all_pairs(spark, odd_texts):
     base = invented(9, 400).split()
     near = [(100 + i, " ".join(base[:i] + ["changed"] + base[i + 1:])) for i in range(60)]
