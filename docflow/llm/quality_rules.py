@@ -41,9 +41,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text_hash`` and counts over the whole text (null: no words).
 
     ``n_repeat_words`` counts the words that lie in a window of three words found twice or
-    more. A window's hash and place share one number, hash first, so that sorting the numbers
-    brings equal windows together; the hash has 63 bits less those the place needs. Words are
-    hashed where they are split, so that no step carries the words themselves."""
+    more. Sorting the windows' 64-bit hashes, each beside its place, brings equal windows
+    together. Words are hashed where they are split, so that no step carries the words themselves."""
     text = F.col("text")
     words = F.transform(F.array(word_array(text)), lambda words: F.struct(
         F.transform(words, lambda w: F.xxhash64(w)).alias("hashes"),
@@ -60,18 +59,14 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         symbols.cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         (F.char_length("marks") - symbols).cast("long").alias("n_capitals"),
-        F.size("lines").cast("long").alias("n_lines"),
-        F.expr("shiftleft(1L, length(bin(size(words.hashes)))) - 1").alias("places"))
-    counts = [c for c in rows.columns if c not in ("hashes", "places")]
+        F.size("lines").cast("long").alias("n_lines"))
+    counts = [c for c in rows.columns if c != "hashes"]
     both = lambda a, b: F.xxhash64(a, b)
-    hash_bits = F.lit(2 ** 63 - 1).bitwiseXOR(F.col("places"))
     rows = (rows.withColumn("pairs", F.zip_with("hashes", _after("hashes", 1), both))
             .withColumn("windows", F.slice(F.zip_with("pairs", _after("hashes", 2), both), 1, F.greatest(F.size("hashes") - 2, F.lit(0))))
-            .select(*counts, "places", F.sort_array(F.transform(
-                "windows", lambda w, i: w.bitwiseAND(hash_bits).bitwiseOR(i.cast("long")))).alias("windows")))
-    # Numbers with equal hashes differ in the bits of the place only.
-    place = lambda w: w.bitwiseAND(F.col("places"))
-    same = F.zip_with("windows", _after("windows", 1), lambda a, b: F.when(a.bitwiseXOR(b) <= F.col("places"), F.array(place(a), place(b))))
+            .select(*counts, F.sort_array(F.transform(
+                "windows", lambda w, i: F.struct(w.alias("hash"), i.alias("place")))).alias("windows")))
+    same = F.zip_with("windows", _after("windows", 1), lambda a, b: F.when(a["hash"] == b["hash"], F.array(a["place"], b["place"])))
     rows = rows.select(*counts, F.array_sort(F.array_distinct(F.flatten(F.filter(same, lambda pair: pair.isNotNull())))).alias("found"))
     gaps = F.zip_with("found", _after("found", 1), lambda at, after: F.least(F.lit(3), F.coalesce(after - at, F.lit(3))))
     return rows.select(*counts, F.aggregate(gaps, F.lit(0).cast("long"), lambda total, n: total + n).alias("n_repeat_words"))

@@ -55,6 +55,12 @@ def test_statistics_match_plain_counts(spark, odd_texts):
     assert found == expected
 
 
+def test_windows_of_long_texts_differ_by_their_whole_hash(spark):
+    # The hashes of the first and the last window agree in 45 bits.
+    text = " ".join(["a b c1093266", *(f"w{i}" for i in range(140_000)), "a b c15179973"])
+    assert quality_rules.text_statistics(make_docs(spark, [(1, text)])).first().n_repeat_words == 0
+
+
 def test_rules_are_learned_from_labels(spark):
     texts = [(i, invented(i, 60) + (" #$ #$ #$ #$" * 5 if i % 4 == 0 else "")) for i in range(200)]
     labels = spark.createDataFrame([(i, int(i % 4 != 0)) for i, _ in texts if i % 3], "doc_id long, quality int")
