@@ -31,8 +31,8 @@ from docflow.llm.common import documents, stored, text_or_empty
 LEAST, LONGEST, SHARE, MOST = 100, 5, 100, 2000
 NO_LANGUAGE = "und"
 # Words of one language in a shard, and words per range of quotients that one task merges.
-SHARD_WORDS = 1 << 22
-RANGE_WORDS = 1 << 21
+SHARD_WORDS = 1 << 20
+RANGE_WORDS = 1 << 20
 TEXT_BLOCK = 4 << 20
 # Marks that end a piece become full stops, tabs become spaces.
 _BREAKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r\t", b"......... ")
