@@ -4,7 +4,8 @@ All counts are exact. Only phrases found ``least`` times matter, and every part
 found as often, so phrases grow by one word per round out of the frequent ones of the round before:
 
 1. Texts are cut into words once. They are kept as shards of bounded size: the numbers of their
-   words, and the distinct words with their counts. Frequent words get numbers valid everywhere.
+   words, and the distinct words with their counts. Words of all shards meet by ranges of their
+   hashes, where the frequent ones get numbers that are valid everywhere.
 2. In each round a shard packs the phrases it holds, each as the number of all its words but the
    last and the number of the last one, and counts them in quotient filters. An invertible
    permutation spreads the packed phrases evenly; the high bits of the result say in which slot
@@ -21,6 +22,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -127,29 +129,74 @@ def shards(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "shard long, lang string, body binary, words array<binary>, counts array<long>")
 
 
-def frequent_words(cut: DataFrame, least: int, ranges: int) -> DataFrame:
-    """``id, lang, text, n`` of the words found ``least`` times, numbered from 1 with few gaps."""
-    each = cut.select("lang", F.inline(F.arrays_zip("words", "counts"))).groupBy("lang", F.col("words").cast("string").alias("text")).agg(F.sum("counts").alias("n"))
-    placed = each.filter(F.col("n") >= least).withColumn("range", F.pmod(F.xxhash64("lang", "text"), F.lit(ranges)))
-    number = F.row_number().over(Window.partitionBy("range").orderBy("lang", "text")).cast("long")
-    return placed.select(((number - 1) * ranges + F.col("range") + 1).alias("id"), "lang", "text", "n")
+def count_words(cut: DataFrame, least: int, range_bits: int) -> DataFrame:
+    """The frequent words. A row without a shard has those of one range of hashes: ``words`` (each after
+    its language and a line feed), ``ids``, ``counts``; the others say at which places a shard holds them."""
+    def deal(batches):
+        for batch in batches:
+            for shard, lang, words, counts in zip(*(c.to_pylist() for c in batch.columns)):
+                words = [lang.encode() + b"\n" + w for w in words]
+                ranges = (np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)) >> np.uint64(32) >> np.uint64(32 - range_bits)).astype(np.int64)
+                order = np.argsort(ranges, kind="stable")
+                names, starts = np.unique(ranges[order], return_index=True)
+                parts = np.split(order, starts[1:]) if len(order) else []
+                counts = np.array(counts)
+                yield pa.record_batch([pa.array(names), pa.array([shard] * len(names), pa.int64()), pa.array([pack(p) for p in parts], pa.binary()), pa.array([pack(counts[p]) for p in parts], pa.binary()),
+                                       pa.array([[words[i] for i in p] for p in parts], pa.list_(pa.binary()))], names=["range", "shard", "places", "counts", "words"])
+
+    def merge(key, table):
+        words = table["words"].combine_chunks()
+        each = words.flatten().dictionary_encode()
+        number = each.indices.to_numpy()
+        counts = np.zeros(len(each.dictionary), np.int64)
+        np.add.at(counts, number, np.concatenate([unpack(c) for c in table["counts"].to_pylist()]).astype(np.int64))
+        often = np.flatnonzero(counts >= least)
+        ids = np.zeros(len(counts), np.int64)
+        ids[often] = (np.arange(len(often)) << range_bits) + key[0].as_py() + 1
+        rows = [(None, None, pack(ids[often]), pack(counts[often]), each.dictionary.take(pa.array(often)).to_pylist())]
+        for shard, places, own in zip(table["shard"].to_pylist(), table["places"].to_pylist(), np.split(ids[number], np.cumsum(words.value_lengths().to_numpy())[:-1])):
+            if own.any():
+                rows.append((shard, pack(unpack(places)[own > 0]), pack(own[own > 0]), None, None))
+        types = (pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.binary()))
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["shard", "values", "ids", "counts", "words"])
+    dealt = cut.select("shard", "lang", "words", "counts").mapInArrow(deal, "range long, shard long, places binary, counts binary, words array<binary>")
+    return dealt.groupBy("range").applyInArrow(merge, "shard long, values binary, ids binary, counts binary, words array<binary>")
+
+
+def named_words(found: DataFrame) -> DataFrame:
+    """``id, lang, text, n`` of the frequent words."""
+    def run(batches):
+        for batch in batches:
+            for ids, counts, words in zip(*(c.to_pylist() for c in batch.columns)):
+                langs, texts = zip(*(w.rsplit(b"\n", 1) for w in words)) if words else ((), ())
+                yield pa.record_batch([pa.array(unpack(ids).astype(np.int64)), pa.array(langs, pa.binary()), pa.array(texts, pa.binary()), pa.array(unpack(counts).astype(np.int64))],
+                                      names=["id", "lang", "text", "n"])
+    named = found.filter("shard is null").select("ids", "counts", "words").mapInArrow(run, "id long, lang binary, text binary, n long")
+    return named.select("id", F.col("lang").cast("string"), F.col("text").cast("string"), "n")
 
 
-def numbered(cut: DataFrame, words: DataFrame) -> DataFrame:
-    """``shard, heads, tails``: the shards with the numbers of frequent words, 0 for all else."""
-    places = cut.select("shard", "lang", F.posexplode("words").alias("place", "word")).withColumn("text", F.col("word").cast("string"))
-    known = places.join(words.select("lang", "text", "id"), ["lang", "text"]).groupBy("shard").agg(F.collect_list(F.struct("place", "id")).alias("known"))
+def held_by_shard(found: DataFrame) -> DataFrame:
+    """``shard, known``: what each shard holds of the frequent words or phrases in ``found``."""
+    return found.filter("shard is not null").groupBy("shard").agg(F.collect_list(F.struct("values", "ids")).alias("known"))
 
+
+def numbered(cut: DataFrame, found: DataFrame) -> DataFrame:
+    """``shard, heads, tails``: the shards with the numbers of frequent words, 0 for all else. Phrases of
+    one word start and end alike, so ``tails`` is null."""
     def run(batches):
         for batch in batches:
-            for shard, body, size, own in zip(batch.column(0), batch.column(1), batch.column(2), batch.column(3)):
-                ids = np.zeros(size.as_py() + 1, np.uint64)
-                own = own.values.flatten()
-                ids[own[0].to_numpy() + 1] = own[1].to_numpy()
-                heads = ids[unpack(body.as_py()).astype(np.int64)]
-                heads = pack(joined(heads))
-                yield pa.record_batch([pa.array([shard.as_py()]), pa.array([heads]), pa.array([heads])], names=["shard", "heads", "tails"])
-    return cut.select("shard", "body", F.size("words").alias("size")).join(known, "shard").mapInArrow(run, "shard long, heads binary, tails binary")
+            for shard, body, known in zip(*(c.to_pylist() for c in batch.columns)):
+                body = unpack(body).astype(np.int64)
+                ids = np.zeros(body.max(initial=0) + 1, np.uint64)
+                for own in known:
+                    ids[unpack(own["values"]).astype(np.int64) + 1] = unpack(own["ids"])
+                yield pa.record_batch([pa.array([shard]), pa.array([pack(joined(ids[body]))]), pa.array([None], pa.binary())], names=["shard", "heads", "tails"])
+    return cut.select("shard", "body").join(held_by_shard(found), "shard").mapInArrow(run, "shard long, heads binary, tails binary")
+
+
+def heads_and_tails(heads: bytes, tails: bytes | None) -> tuple[np.ndarray, np.ndarray]:
+    first = unpack(heads)
+    return first, first if tails is None else unpack(tails)
 
 
 def joined(heads: np.ndarray, *others: np.ndarray):
@@ -175,7 +222,7 @@ def count_phrases(state: DataFrame, least: int, word_bits: int, bits: int, range
     def count(batches):
         for batch in batches:
             for shard, heads, tails in zip(*(c.to_pylist() for c in batch.columns)):
-                _, values = packed_phrases(unpack(heads), unpack(tails), word_bits, bits)
+                _, values = packed_phrases(*heads_and_tails(heads, tails), word_bits, bits)
                 values.sort()
                 values, counts = summed(values, np.ones(len(values), np.int64))
                 ranges = (values >> np.uint64(low)).astype(np.int64)
@@ -206,12 +253,10 @@ def count_phrases(state: DataFrame, least: int, word_bits: int, bits: int, range
 
 def lengthened(state: DataFrame, found: DataFrame, word_bits: int, bits: int) -> DataFrame:
     """The shards with the numbers of frequent phrases one word longer, where there are any."""
-    known = found.filter("shard is not null").groupBy("shard").agg(F.collect_list(F.struct("values", "ids")).alias("known"))
-
     def run(batches):
         for batch in batches:
             for shard, heads, tails, own in zip(*(c.to_pylist() for c in batch.columns)):
-                heads, tails = unpack(heads), unpack(tails)
+                heads, tails = heads_and_tails(heads, tails)
                 at, phrases = packed_phrases(heads, tails, word_bits, bits)
                 values, ids = (np.concatenate([unpack(k[name]) for k in own]) for name in ("values", "ids"))
                 order = np.argsort(values)
@@ -221,7 +266,7 @@ def lengthened(state: DataFrame, found: DataFrame, word_bits: int, bits: int) ->
                 longer[at] = np.where(values[place] == phrases, ids[place], 0)
                 heads, tails = joined(longer, np.r_[tails[1:], np.zeros(1, np.uint64)])
                 yield pa.record_batch([pa.array([shard]), pa.array([pack(heads)]), pa.array([pack(tails)])], names=["shard", "heads", "tails"])
-    return state.join(known, "shard").mapInArrow(run, "shard long, heads binary, tails binary")
+    return state.join(held_by_shard(found), "shard").mapInArrow(run, "shard long, heads binary, tails binary")
 
 
 def unpacked_phrases(found: DataFrame, word_bits: int, bits: int) -> DataFrame:
@@ -239,11 +284,12 @@ def frequent_phrases(cut: DataFrame, least: int = LEAST, longest: int = LONGEST)
     """``lang, size, text, n``: phrases of up to ``longest`` words found ``least`` times in ``cut`` (see ``shards``)."""
     n_words = cut.agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, c: a + c))).first()[0] or 0
     range_bits = max(n_words // RANGE_WORDS, 1).bit_length() - 1
-    words = stored(frequent_words(cut, least, 1 << range_bits), "words")
+    found = stored(count_words(cut, least, range_bits), "words")
+    words = named_words(found)
 
     def id_bits(ids: DataFrame) -> int:
         return (ids.agg(F.max("id")).first()[0] or 1).bit_length()
-    state, texts, word_bits = stored(numbered(cut, words), "shards"), words, id_bits(words)
+    state, texts, word_bits = stored(numbered(cut, found), "shards"), words, id_bits(words)
     result = [words.select("lang", F.lit(1).alias("size"), "text", "n")]
     for size in range(2, longest + 1):
         bits = id_bits(texts) + word_bits
