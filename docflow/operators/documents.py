@@ -14,7 +14,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docflow.functions import frames, html, names
+from docflow.functions import frames, html, names, pdf
 from docflow.functions.payloads import parse_json
 
 ELEMENT_TYPE = "struct<element_type:string,content:string,has_content:boolean>"
@@ -59,6 +59,12 @@ def source_file_names(docs: DataFrame) -> DataFrame:
     return docs.select("path", names.record_name("path").alias("filename"))
 
 
+def decoded_pdfs(pages: DataFrame) -> DataFrame:
+    """Documents from the page contents of PDF files (:func:`docflow.sources.pdf.read_pages`):
+    their layout elements as JSON text, or the reason why there are none."""
+    return pages.select("path", "modification_time", "length", pdf.document_json(F.col("pages")).alias("parsed_content"), "decode_error")
+
+
 def _string_member(v: Column, key: str) -> Column:
     member = F.try_variant_get(v, f"$.{key}", "variant")
     return F.when(F.schema_of_variant(member) == "STRING", F.try_variant_get(member, "$", "string"))

@@ -75,6 +75,11 @@ def decode_failures(spark: SparkSession, base_dir: str) -> DataFrame:
     return documents.decode_failures(src.timesheet_docs(spark, base_dir))
 
 
+def decode_pdf_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Layout elements and HTML tables of every uploaded PDF file, or why it has none."""
+    return runs.decode_pdfs(src.timesheet_pdfs(spark, base_dir), new_run_dir(spark, "decode"))
+
+
 # Table rules.
 
 def table_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -474,3 +479,10 @@ def silver_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     layers.run_bronze_stream(listing, tables_, f"{work}/checkpoint-bronze")
     layers.run_silver_stream(spark, tables_, f"{work}/checkpoint-silver", f"{work}/silver")
     return spark.read.parquet(tables_.silver)
+
+
+def pdf_to_gold_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly hours from the uploaded PDF files, every layer starting empty."""
+    run = new_run_dir(spark, "pdf-to-gold")
+    return runs.pdf_to_gold_run(src.timesheet_pdfs(spark, base_dir), f"{run}/outputs", f"{run}/ledger",
+                                runs.LayerTables(f"{run}/tables"), f"{run}/work")

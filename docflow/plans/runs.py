@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from docflow.functions import frames, names
 from docflow.operators import documents, export, ledger, medallion, records
-from docflow.sources import files
+from docflow.sources import files, pdf
 from docflow.sources.tables import read_if_exists, store
 
 DEFAULT_RUN_TS = ledger.DEFAULT_RUN_TS
@@ -78,8 +78,10 @@ def incremental_run(docs: DataFrame, outputs: DataFrame, ledger_location: str, o
     A pending source whose file is already in the output folder (``outputs``) is
     marked 'Y' without rewriting it; the others are extracted and exported (formats
     assigned among them), and marked 'Y' when written, else 'N' with the reason.
-    Files are written before the single ledger append."""
+    Files are written before the single ledger append. Each attempt stores its steps in a
+    folder of its own, so a stopped run can be started again with the same locations."""
     spark = docs.sparkSession
+    work_dir = f"{work_dir}/attempt-{uuid.uuid4().hex[:12]}"
     current = ledger.ensure_ledger(spark, ledger_location)
     pending = ledger.pending_documents(docs, current).select("path", "name")
     found = ledger.reconcile_by_source(pending.select("path"), outputs)
@@ -228,3 +230,28 @@ def medallion_refresh(outputs: DataFrame, tables: LayerTables, work_dir: str) ->
     if new_bronze or new_silver or files.latest_generation(tables.gold_monthly) is None:
         refresh_gold(spark, tables)
     return read_gold(spark, tables.gold_monthly)
+
+
+# From uploaded PDF files to the dashboard.
+
+def decode_pdfs(uploads: DataFrame, work_dir: str) -> DataFrame:
+    """Decode every uploaded file once and store the documents."""
+    pages = pdf.read_pages(frames.spread(uploads))
+    return store(documents.decoded_pdfs(pages), f"{work_dir}/documents-{uuid.uuid4().hex[:12]}")
+
+
+def pdf_to_gold_run(uploads: DataFrame, out_dir: str, ledger_location: str, tables: LayerTables, work_dir: str,
+                    run_ts: str = DEFAULT_RUN_TS, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Take uploaded PDF files (``path, modification_time, length, content``) all the way: decode
+    them, export their records as flat files, record every source in the ledger, and load the
+    files through Bronze, Silver and Gold. Returns the hours per worker and week.
+
+    Only sources that the ledger does not call processed are decoded, so a later run with the
+    same locations takes in what is new and tries again what failed."""
+    spark = uploads.sparkSession
+    pending = ledger.pending_documents(uploads, ledger.ensure_ledger(spark, ledger_location))
+    docs = decode_pdfs(uploads.join(pending.select("path"), "path", "left_semi"), work_dir)
+    earlier = files.read_flat_folder(spark, out_dir).select("path")
+    incremental_run(docs, earlier, ledger_location, out_dir, work_dir, run_ts, run_date)
+    medallion_refresh(files.read_flat_folder(spark, out_dir), tables, work_dir)
+    return medallion.weekly_hours(spark.read.parquet(tables.silver))

@@ -50,7 +50,6 @@ def work_root(spark: SparkSession) -> str:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for docflow jobs")
     root = tempfile.mkdtemp(prefix="docflow-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from docflow.functions import names
 
+FLAT_FILES_SCHEMA = "path string, modification_time timestamp, length bigint, payload string"
 WRITE_STATUS_SCHEMA = "output_file_name string, path string, n_bytes bigint, written boolean, error string"
 ERROR_MESSAGE_LIMIT = 500
 
@@ -126,7 +127,9 @@ def _empty_files(spark: SparkSession, folder: str, glob: str | None = None) -> D
 
 def read_flat_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The flat files of ``folder`` as ``export_files`` rows: path, modification_time,
-    length and payload (each file's whole text)."""
+    length and payload (each file's whole text). A folder not there yet has none."""
+    if not exists(folder):
+        return spark.createDataFrame([], FLAT_FILES_SCHEMA)
     text = spark.read.format("text").option("wholetext", "true").load(folder)
     return text.select(
         F.col("_metadata.file_path").alias("path"),

@@ -1,6 +1,7 @@
 """Readers of the input tables kept as Parquet in one folder.
 
 ``timesheet_docs`` is the raw document folder after the layout decoder ran,
+``timesheet_pdfs`` uploaded files with their bytes,
 ``export_files`` the output folder of flat files (one row per file, with its text),
 ``processing_ledger`` the append-only processing history, and ``pages`` raw web pages.
 Column pruning and filters reach the Parquet scan because every reader is a plain
@@ -32,6 +33,10 @@ def processing_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "processing_ledger")
 
 
+def timesheet_pdfs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "timesheet_pdfs")
+
+
 def pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "pages")
 

@@ -29,7 +29,6 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         root = tempfile.mkdtemp(prefix="docflow-tests-")
-        session.conf.set("spark.checkpoint.dir", root)
         session.sparkContext.setCheckpointDir(root)
     yield session
     session.stop()
