@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from docflow.llm.common import documents, sampled
 from docflow.sources.tables import read_table
 
-SIZES = (6, 8, 10, 12)
+SIZES = (5, 6, 8, 10)
 # N-grams are numbered by the highest bits of a product with an odd constant.
 HASH_BITS = 22
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -32,17 +32,20 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
+def _mixed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    both = first * _FACTOR + second
+    return (both ^ (both >> np.uint64(32))) * _FACTOR
+
+
 def ngrams(text: bytes | None) -> np.ndarray:
-    """Numbers of the n-grams of a text in lower case, white space as single spaces."""
-    body = b" " + b" ".join((text or b"").lower().split()) + b" " * 12
-    eight = np.ndarray((len(body) - 7,), "<u8", body, strides=(1,))
-    found = []
-    for n in SIZES:  # up to eight bytes are read at once, longer n-grams as two overlapping parts
-        part = (eight & np.uint64((1 << 8 * min(n, 8)) - 1)) * (_FACTOR + np.uint64(2 * n))
-        if n > 8:
-            part = (part[:-(n - 8)] ^ (part[:-(n - 8)] >> np.uint64(32)) ^ eight[n - 8:]) * _FACTOR
-        found.append((part >> np.uint64(64 - HASH_BITS)).astype(np.int32))
-    return np.concatenate(found)
+    """Numbers of the character n-grams of a text in lower case, white space as single spaces."""
+    body = " " + " ".join((text or b"").decode("utf-8", "replace").lower().split()) + " " * 12
+    one = np.frombuffer(body.encode("utf-32-le"), np.uint32).astype(np.uint64)
+    two = _mixed(one[:-1], one[1:])
+    four = _mixed(two[:-2], two[2:])
+    eight = _mixed(four[:-4], four[4:])
+    longer = _mixed(four[:-1], one[4:]), _mixed(four[:-2], two[4:]), eight, _mixed(eight[:-2], two[8:])
+    return np.concatenate([((g + np.uint64(n)) * _FACTOR >> np.uint64(64 - HASH_BITS)).astype(np.int32) for n, g in zip(SIZES, longer)])
 
 
 def fit(texts: list[bytes], toxic: np.ndarray) -> tuple[np.ndarray, float]:
@@ -74,7 +77,7 @@ def fit(texts: list[bytes], toxic: np.ndarray) -> tuple[np.ndarray, float]:
 
 
 def train(labelled: DataFrame) -> tuple[np.ndarray, float]:
-    """The model of the sampled documents in ``labelled`` (``doc_id, text, toxic``)."""
+    """The model of the documents in ``labelled`` (``text, toxic``)."""
     def run(batches):
         texts, kinds = [], []
         for batch in batches:
@@ -89,12 +92,18 @@ def train(labelled: DataFrame) -> tuple[np.ndarray, float]:
     return weights, sum(r["weight"] for r in rows if r["gram"] < 0)
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+def labelled_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text, toxic`` of a sample of the documents in ``labels`` (``doc_id, toxic``), bounded for each kind.
+    The few labels are chosen first and sent to the documents, whose texts stay where they are."""
+    chosen = sampled(labels.filter("toxic in (0, 1)"), "toxic", SAMPLE).select("doc_id", "toxic")
+    return docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id, score, predicted``, one row per row of ``docs``: the probability that the text is
     toxic, and 1 if it is a half or more. Null and empty texts get the score of no n-grams at all.
-    ``labelled`` has ``doc_id, text, toxic``; rows without a text or a label are left out."""
-    known = labelled.filter("text is not null and toxic in (0, 1)")
-    model = docs.sparkSession.sparkContext.broadcast(train(sampled(known, "toxic", SAMPLE)))
+    ``labels`` has ``doc_id, toxic``; rows without a text or a label teach nothing."""
+    model = docs.sparkSession.sparkContext.broadcast(train(labelled_sample(docs, labels)))
 
     def run(batches):
         weights, intercept = model.value
@@ -111,6 +120,5 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 def document_toxicity(spark, folder: str) -> DataFrame:
     """Toxicity of all documents in ``folder``, learned from labels that are not held out."""
     docs = documents(spark, folder)
-    labels = read_table(spark, folder, "labels").filter(~held_out()).select("doc_id", "toxic")
-    labelled = docs.select("doc_id", "text").join(labels, "doc_id")
-    return score_toxicity(docs, labelled).select("doc_id", held_out().alias("held_out"), "score", "predicted")
+    labels = read_table(spark, folder, "labels").filter(~held_out())
+    return score_toxicity(docs, labels).select("doc_id", held_out().alias("held_out"), "score", "predicted")
