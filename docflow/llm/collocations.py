@@ -56,6 +56,17 @@ def unpack(data: bytes) -> np.ndarray:
     return values.view(np.uint64).reshape(-1)
 
 
+def pack_words(words: list[bytes]) -> bytes:
+    """Words as one compressed text; no word holds a line feed."""
+    text = b"\n".join(words)
+    return np.array([len(text)]).tobytes() + pa.compress(text, "zstd", asbytes=True)
+
+
+def unpack_words(data: bytes) -> list[bytes]:
+    text = pa.decompress(data[8:], np.frombuffer(data, np.int64, 1)[0], "zstd", asbytes=True)
+    return text.split(b"\n") if text else []
+
+
 def permute(values: np.ndarray, bits: int, back: bool = False) -> np.ndarray:
     """A fixed permutation of the numbers below ``2 ** bits``, or its inverse."""
     mask, half = np.uint64((1 << bits) - 1), np.uint64((bits + 1) // 2)
@@ -91,8 +102,13 @@ def summed(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return values[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
+def by_count(places: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The most frequent first: they get the smallest numbers, which compress best."""
+    return places[np.argsort(-counts[places], kind="stable")]
+
+
 def shards(docs: DataFrame) -> DataFrame:
-    """``shard, lang, body, words, counts``: ``body`` has the place in ``words`` of each word, from 1, and 0 between pieces."""
+    """``shard, lang, body, words, counts, n``: ``body`` has the place in ``words`` of each word, from 1, and 0 between pieces."""
     def run(batches):
         held = defaultdict(lambda: ({b".": 0}, []))
         task, made = TaskContext.get().partitionId(), 0
@@ -103,8 +119,8 @@ def shards(docs: DataFrame) -> DataFrame:
             body = np.concatenate(bodies)
             counts = np.bincount(body, minlength=len(places))[1:]
             made += 1
-            return pa.record_batch([pa.array([(task << 32) + made]), pa.array([lang]), pa.array([pack(body)]), pa.array([list(places)[1:]], pa.list_(pa.binary())),
-                                    pa.array([counts], pa.list_(pa.int64()))], names=["shard", "lang", "body", "words", "counts"])
+            return pa.record_batch([pa.array([(task << 32) + made]), pa.array([lang]), pa.array([pack(body)]), pa.array([pack_words(list(places)[1:])]),
+                                    pa.array([pack(counts)]), pa.array([int(counts.sum())])], names=["shard", "lang", "body", "words", "counts", "n"])
 
         def add(lang, texts):
             places, bodies = held[lang]
@@ -126,7 +142,7 @@ def shards(docs: DataFrame) -> DataFrame:
         for lang in list(held):
             yield close(lang)
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)), text_or_empty())
-    return texts.mapInArrow(run, "shard long, lang string, body binary, words array<binary>, counts array<long>")
+    return texts.mapInArrow(run, "shard long, lang string, body binary, words binary, counts binary, n long")
 
 
 def count_words(cut: DataFrame, least: int, range_bits: int) -> DataFrame:
@@ -135,31 +151,31 @@ def count_words(cut: DataFrame, least: int, range_bits: int) -> DataFrame:
     def deal(batches):
         for batch in batches:
             for shard, lang, words, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                words = [lang.encode() + b"\n" + w for w in words]
-                ranges = (np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)) >> np.uint64(32) >> np.uint64(32 - range_bits)).astype(np.int64)
+                words, counts, prefix = unpack_words(words), unpack(counts), lang.encode() + b"\n"
+                ranges = (np.fromiter((xxhash.xxh64_intdigest(prefix + w) for w in words), np.uint64, len(words)) >> np.uint64(32) >> np.uint64(32 - range_bits)).astype(np.int64)
                 order = np.argsort(ranges, kind="stable")
                 names, starts = np.unique(ranges[order], return_index=True)
                 parts = np.split(order, starts[1:]) if len(order) else []
-                counts = np.array(counts)
-                yield pa.record_batch([pa.array(names), pa.array([shard] * len(names), pa.int64()), pa.array([pack(p) for p in parts], pa.binary()), pa.array([pack(counts[p]) for p in parts], pa.binary()),
-                                       pa.array([[words[i] for i in p] for p in parts], pa.list_(pa.binary()))], names=["range", "shard", "places", "counts", "words"])
+                yield pa.record_batch([pa.array(names), pa.array([shard] * len(names), pa.int64()), pa.array([lang] * len(names), pa.string()), pa.array([pack(p) for p in parts], pa.binary()),
+                                       pa.array([pack(counts[p]) for p in parts], pa.binary()), pa.array([pack_words([words[i] for i in p]) for p in parts], pa.binary())],
+                                      names=["range", "shard", "lang", "places", "counts", "words"])
 
     def merge(key, table):
-        words = table["words"].combine_chunks()
-        each = words.flatten().dictionary_encode()
+        words = [[lang.encode() + b"\n" + w for w in unpack_words(own)] for lang, own in zip(table["lang"].to_pylist(), table["words"].to_pylist())]
+        each = pa.array([w for own in words for w in own], pa.binary()).dictionary_encode()
         number = each.indices.to_numpy()
         counts = np.zeros(len(each.dictionary), np.int64)
         np.add.at(counts, number, np.concatenate([unpack(c) for c in table["counts"].to_pylist()]).astype(np.int64))
-        often = np.flatnonzero(counts >= least)
+        often = by_count(np.flatnonzero(counts >= least), counts)
         ids = np.zeros(len(counts), np.int64)
         ids[often] = (np.arange(len(often)) << range_bits) + key[0].as_py() + 1
         rows = [(None, None, pack(ids[often]), pack(counts[often]), each.dictionary.take(pa.array(often)).to_pylist())]
-        for shard, places, own in zip(table["shard"].to_pylist(), table["places"].to_pylist(), np.split(ids[number], np.cumsum(words.value_lengths().to_numpy())[:-1])):
+        for shard, places, own in zip(table["shard"].to_pylist(), table["places"].to_pylist(), np.split(ids[number], np.cumsum([len(own) for own in words])[:-1])):
             if own.any():
                 rows.append((shard, pack(unpack(places)[own > 0]), pack(own[own > 0]), None, None))
         types = (pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.binary()))
         return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["shard", "values", "ids", "counts", "words"])
-    dealt = cut.select("shard", "lang", "words", "counts").mapInArrow(deal, "range long, shard long, places binary, counts binary, words array<binary>")
+    dealt = cut.select("shard", "lang", "words", "counts").mapInArrow(deal, "range long, shard long, lang string, places binary, counts binary, words binary")
     return dealt.groupBy("range").applyInArrow(merge, "shard long, values binary, ids binary, counts binary, words array<binary>")
 
 
@@ -238,7 +254,8 @@ def count_phrases(state: DataFrame, least: int, word_bits: int, bits: int, range
         values, counts = summed(np.concatenate(own), np.concatenate([unpack(c) for c in table["counts"].to_pylist()]).astype(np.int64))
         often = counts >= least
         values, counts = values[often], counts[often]
-        ids = (np.arange(len(values), dtype=np.uint64) << np.uint64(range_bits)) + np.uint64(at + 1)
+        ids = np.empty(len(values), np.uint64)
+        ids[by_count(np.arange(len(values)), counts)] = (np.arange(len(values), dtype=np.uint64) << np.uint64(range_bits)) + np.uint64(at + 1)
         top = np.uint64(at << low)
         rows = [(None, pack(values | top), pack(ids), pack(counts))]
         for shard, held in zip(table["shard"].to_pylist(), own):
@@ -282,10 +299,10 @@ def unpacked_phrases(found: DataFrame, word_bits: int, bits: int) -> DataFrame:
 
 def frequent_phrases(cut: DataFrame, least: int = LEAST, longest: int = LONGEST) -> DataFrame:
     """``lang, size, text, n``: phrases of up to ``longest`` words found ``least`` times in ``cut`` (see ``shards``)."""
-    n_words = cut.agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, c: a + c))).first()[0] or 0
+    n_words = cut.agg(F.sum("n")).first()[0] or 0
     range_bits = max(n_words // RANGE_WORDS, 1).bit_length() - 1
     found = stored(count_words(cut, least, range_bits), "words")
-    words = named_words(found)
+    words = stored(named_words(found), "names")
 
     def id_bits(ids: DataFrame) -> int:
         return (ids.agg(F.max("id")).first()[0] or 1).bit_length()
@@ -341,7 +358,7 @@ def collocations(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, sh
     of words. Phrases of which ``share`` percent lie inside one longer phrase are left out. Null texts
     are empty, a missing language is ``und``, and an empty table gives no rows."""
     cut = stored(shards(docs), "cut")
-    totals = cut.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, c: a + c)).alias("n"))
+    totals = cut.groupBy("lang").agg(F.sum("n").alias("n"))
     phrases = stored(frequent_phrases(cut, least, longest), "counts")
     own = scored_phrases(phrases, totals).join(parts_of_longer(phrases), ["lang", "phrase"], "left")
     kept = own.filter(F.col("longer").isNull() | (F.lit(100) * F.col("longer") < F.lit(share) * F.col("a")))
