@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import calendar
 import json
 import re
 import zlib
@@ -79,7 +80,7 @@ def test_one_bad_file_costs_one_row(spark):
 
 def plain_hours(uploads):
     """Hours per worker and week of readable files, by a few patterns over their pages."""
-    months = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
+    months = {name.lower(): i for names in (calendar.month_name, calendar.month_abbr) for i, name in enumerate(names) if i}
     totals = defaultdict(lambda: [0, 0.0])
     for path, content in uploads:
         name = re.search(r"([a-z]+)(\d{1,2})(?:st|nd|rd|th)?_([a-z]+)(\d{1,2})(?:st|nd|rd|th)?_(\d{4})", path.rsplit("/", 1)[1], re.I)
@@ -90,13 +91,14 @@ def plain_hours(uploads):
         text = re.sub(r"<([0-9a-f]+)>", lambda m: f"({bytes.fromhex(m[1]).decode('latin-1')})", text)
         cells = [" ".join("".join(re.findall(r"\(((?:[^()\\]|\\.)*)\)", line)) for line in c.split("T*")).strip() for c in re.findall(r"/T[HD] BMC(.*?)EMC", text, re.S)]
         after = dict(zip(reversed(cells), [None, *reversed(cells[1:])]))
-        if not name or "Worker" not in after:
+        hours = (after.get("Total Hours") or "0").strip()
+        known = re.fullmatch(r"[+-]?\d+(\.\d+)?", hours) and 0 <= float(hours) <= 168
+        if not name or "Worker" not in after or not known or not {name[1].lower(), name[3].lower()} <= months.keys():
             continue
-        start, end = (f"{name[5]}{months.index(name[i][:3].lower()) + 1:02}{int(name[i + 1]):02}" for i in (1, 3))
+        start, end = (f"{name[5]}{months[name[i].lower()]:02}{int(name[i + 1]):02}" for i in (1, 3))
         start = start if start < end else f"{int(start[:4]) - 1}{start[4:]}"
-        hours = after.get("Total Hours") or ""
         totals[after["Worker"], start, end][0] += 1
-        totals[after["Worker"], start, end][1] += float(hours) if re.fullmatch(r"\d+(\.\d+)?", hours) else 0
+        totals[after["Worker"], start, end][1] += float(hours)
     return totals
 
 
@@ -116,7 +118,6 @@ def test_uploads_reach_every_layer(spark, data_root):
     assert n_bronze == n_silver + n_errors == sum(r["is_processed"] == "Y" for r in ledger)
     assert runs.read_gold(spark, tables.gold_monthly).agg(F.sum("n_timesheets")).first()[0] == n_silver
     plain = plain_hours([(r["path"], r["content"]) for r in uploads.collect() if r["path"].endswith(".pdf")])
-    agreeing = sum(tuple(plain[k]) == v for k, v in hours.items() if k in plain)
-    assert agreeing > 0.9 * len(hours), (len(plain), [(k, v, plain.get(k)) for k, v in hours.items() if plain.get(k) != list(v)][:5])
+    assert hours == {k: tuple(v) for k, v in plain.items()}
     again = runs.pdf_to_gold_run(uploads, *places).count()
     assert again == len(hours) and spark.read.parquet(tables.bronze).count() == n_bronze
