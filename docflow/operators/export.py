@@ -103,6 +103,16 @@ def split_export_failures(status: DataFrame) -> DataFrame:
     )
 
 
+def run_report(outcomes: DataFrame, appended: DataFrame, outputs: DataFrame) -> DataFrame:
+    """What became of a run's sources (``pdf_source_file_name, export_status``) beside the ledger rows
+    that the same run appended: sources per status and format, and how many have their file in ``outputs``."""
+    rows = appended.select("pdf_source_file_name", "is_processed", "output_file_format", "output_file_name")
+    present = outputs.select(names.base_name("path").alias("output_file_name")).distinct().withColumn("there", F.lit(1))
+    joined = outcomes.select("pdf_source_file_name", "export_status").join(rows, "pdf_source_file_name", "left").join(present, "output_file_name", "left")
+    return joined.groupBy("export_status", "is_processed", "output_file_format").agg(
+        F.count(F.lit(1)).alias("n_sources"), F.count("there").alias("n_with_file"))
+
+
 def export_summary(status: DataFrame) -> DataFrame:
     """One row: files written per format, failures and the total."""
     ok = F.coalesce(F.col("written"), F.lit(False))

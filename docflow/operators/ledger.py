@@ -102,6 +102,42 @@ def current_state(ledger: DataFrame) -> DataFrame:
     )
 
 
+def state_counts(ledger: DataFrame) -> DataFrame:
+    """Sources per current status and output format; repeated rows never count a source twice."""
+    return current_state(ledger).groupBy("is_processed", "output_file_format").agg(F.count(F.lit(1)).alias("n"))
+
+
+def state_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """:func:`state_counts` of two moments side by side, 0 where a state has no source."""
+    none = F.lit(0).cast("bigint")
+    keys = ["is_processed", "output_file_format"]
+    both = before.select(*keys, F.col("n").alias("b"), none.alias("a")).unionByName(after.select(*keys, none.alias("b"), F.col("n").alias("a")))
+    return both.groupBy(*keys).agg(F.sum("b").alias("n_before"), F.sum("a").alias("n_after"))
+
+
+def output_usage(outputs: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Every output file with the number of sources whose current 'Y' row names it."""
+    used = current_state(ledger).filter(F.col("is_processed") == "Y").groupBy("output_file_name").agg(F.count(F.lit(1)).alias("n"))
+    named = outputs.select(names.base_name("path").alias("output_file_name"), names.classify_format("path").alias("output_file_format"))
+    return named.join(used, "output_file_name", "left").select(
+        "output_file_name", "output_file_format", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_sources"))
+
+
+def audit_trail(docs: DataFrame, ledger: DataFrame, outputs: DataFrame, layers: DataFrame) -> DataFrame:
+    """One row per source that the folder or the ledger knows: its status, the file written for it,
+    and the layer table (``layers``: ``source_file, layer``) that took the file in.
+
+    A trail is broken when a processed source has no file, or a file's source isn't processed."""
+    present = documents.pdf_sources(docs).select(F.col("name").alias("source_name")).distinct().withColumn("here", F.lit(True))
+    states = current_state(ledger).select(F.col("pdf_source_file_name").alias("source_name"), F.col("is_processed").alias("ledger_status"))
+    known = present.join(states, "source_name", "full").withColumn("h", F.md5("source_name"))
+    placed = layers.select(names.base_name("source_file").alias("output_file_name"), "layer")
+    traced = known.join(outputs_by_source(outputs).select("h", "output_file_name"), "h", "left").join(placed, "output_file_name", "left")
+    processed, written = F.coalesce(F.col("ledger_status") == "Y", F.lit(False)), F.col("output_file_name").isNotNull()
+    return traced.select("source_name", F.coalesce("here", F.lit(False)).alias("in_folder"), "ledger_status", "output_file_name", "layer",
+                         (processed != written).alias("broken"))
+
+
 def status_counts(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy("is_processed").count().orderBy("is_processed")
 

@@ -10,7 +10,7 @@ aggregation with map-side partial sums, so a hot worker costs no more than other
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docflow.functions import frames, html, names, payloads
@@ -212,18 +212,53 @@ def worker_week_duplicate_sources(silver: DataFrame) -> DataFrame:
     return keyed.join(shared, ["worker", "period_start"]).select("worker", "period_start", "source_file", "n_timesheets")
 
 
-def record_silver_rows(records: DataFrame) -> DataFrame:
-    """Type extracted records (``path``, ``filename``, ``fields``) the Silver way, the
-    period from the month-name range of the file name (no run-date fallback).
+def missing_weeks(silver: DataFrame) -> DataFrame:
+    """Unbroken runs of weeks without a timesheet between a worker's first and last week.
+
+    Every worker is reduced to distinct weeks before they are put in order, so a code shared by
+    very many timesheets brings no more rows than the calendar has weeks."""
+    weeks = silver.filter(F.col("worker") != MISSING_TEXT).select("worker", F.trunc("period_start", "week").alias("week")).distinct()
+    before = F.lag("week").over(Window.partitionBy("worker").orderBy("week"))
+    gaps = weeks.withColumn("before", before).filter(F.date_diff("week", "before") > 7)
+    return gaps.select("worker", F.date_add("before", 7).alias("gap_start"), F.date_sub("week", 1).alias("gap_end"),
+                       (F.date_diff("week", "before") / 7 - 1).cast("int").alias("n_weeks"))
+
+
+def restatements(silver: DataFrame, bronze: DataFrame, as_of: str) -> DataFrame:
+    """Workers' months closed before ``as_of`` whose timesheets or hours have changed since: as known
+    from the files there were then, and as known now. Both come from one aggregation."""
+    moment = F.to_timestamp(F.lit(as_of))
+    dated = silver.select("source_file", "worker", F.trunc("period_start", "month").alias("month"), "hours")
+    closed = dated.filter(F.last_day("month") < moment).join(bronze.select("source_file", (F.col("file_modified") <= moment).alias("early")), "source_file")
+    hours = F.when(F.col("hours") != MISSING_HOURS, F.col("hours")).otherwise(F.lit(0).cast(HOURS_TYPE))
+    totals = closed.groupBy("worker", "month").agg(
+        F.count_if("early").alias("n_then"), F.sum(F.when(F.col("early"), hours).otherwise(F.lit(0).cast(HOURS_TYPE))).alias("then"),
+        F.count(F.lit(1)).alias("n_now"), F.sum(hours).alias("now"))
+    changed = totals.filter((F.col("n_then") != F.col("n_now")) | (F.col("then") != F.col("now")))
+    return changed.select("worker", "month", "n_then", F.col("then").cast("double").alias("hours_then"), "n_now", F.col("now").cast("double").alias("hours_now"))
+
+
+def record_silver_rows(records: DataFrame, source_file: str = "filename", key: Column | None = None) -> DataFrame:
+    """Type extracted records (``fields``) the Silver way. The period comes from ``key``, or else from
+    the month-name range of the file name (no run-date fallback).
 
     Fields are taken in code-point order of their names, as a flat file lists them."""
     entries = F.transform(
         F.array_sort(F.map_entries("fields")),
         lambda e: F.struct(payloads.normalize_key(e["key"]).alias("k"), e["value"].alias("v")),
     )
-    read = records.select(F.col("filename").alias("source_file"), entries.alias("_entries"))
+    read = records.select(F.col(source_file).alias("source_file"), entries.alias("_entries"))
     read = payloads.with_first_per_key(read, "_entries", "fields").drop("_entries")
-    return expectations(_standardize_with_key(read, names.month_range_key("source_file")))
+    return expectations(_standardize_with_key(read, names.month_range_key("source_file") if key is None else key))
+
+
+def repaired_rows(matched: DataFrame) -> DataFrame:
+    """Error-table files typed again from their source's record: ``matched`` has ``source_file`` and
+    ``fields``, NULL without a record. Adds ``outcome``, and keeps ``failed_rules`` where there is a record."""
+    typed = record_silver_rows(matched, "source_file", _name_key())
+    known = F.col("fields").isNotNull()
+    return typed.withColumn("outcome", F.when(~known, "no_record").when(F.size("failed_rules") == 0, "repaired").otherwise("failed")).withColumn(
+        "failed_rules", F.when(known, F.col("failed_rules"))).drop("fields")
 
 
 def _standardize_with_key(read: DataFrame, key: Column) -> DataFrame:

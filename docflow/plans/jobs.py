@@ -15,7 +15,7 @@ from docflow.functions import frames
 from docflow.operators import documents, export, ledger, medallion, naming, records, tables
 from docflow.plans import runs
 from docflow.session import new_run_dir
-from docflow.sources import files
+from docflow.sources import files, versions
 from docflow.sources import tables as src
 from docflow.sources.tables import store
 from docflow.streaming import layers
@@ -486,3 +486,61 @@ def pdf_to_gold_run(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "pdf-to-gold")
     return runs.pdf_to_gold_run(src.timesheet_pdfs(spark, base_dir), f"{run}/outputs", f"{run}/ledger",
                                 runs.LayerTables(f"{run}/tables"), f"{run}/work")
+
+
+def refreshed_outputs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What readers find after a full refresh of a published output folder and ledger."""
+    run = new_run_dir(spark, "refresh")
+    store(src.export_files(spark, base_dir).select("path"), f"{run}/files")
+    versions.publish(spark, f"{run}/catalog", outputs=f"{run}/files", ledger=_ledger_copy(spark, base_dir, run))
+    runs.refresh_published(src.timesheet_docs(spark, base_dir), f"{run}/catalog", run)
+    return ledger.output_usage(*versions.read_current(spark, f"{run}/catalog", "outputs", "ledger"))
+
+
+def quarantine_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the flat files, then repair the error table from the source documents."""
+    tables_, work = _layers(spark, "replay")
+    runs.bronze_load(src.export_files(spark, base_dir), tables_)
+    runs.silver_load(spark, tables_, work)
+    return runs.replay_quarantine(src.timesheet_docs(spark, base_dir), tables_, work)
+
+
+def ledger_report_after_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sources per status and format in the ledger before and after an incremental run."""
+    run = new_run_dir(spark, "ledger-report")
+    location = _ledger_copy(spark, base_dir, run)
+    before = store(ledger.state_counts(ledger.read_ledger(spark, location)), f"{run}/before")
+    runs.incremental_run(src.timesheet_docs(spark, base_dir), src.export_files(spark, base_dir).select("path"),
+                         location, f"{run}/outputs", f"{run}/work")
+    return ledger.state_changes(before, ledger.state_counts(ledger.read_ledger(spark, location)))
+
+
+def export_status_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What became of every pending source of an incremental run."""
+    run = new_run_dir(spark, "export-report")
+    outputs = src.export_files(spark, base_dir).select("path")
+    outcomes, appended = runs.run_pending(src.timesheet_docs(spark, base_dir), outputs, _ledger_copy(spark, base_dir, run),
+                                          f"{run}/outputs", f"{run}/work")
+    return export.run_report(outcomes, appended, runs.outputs_after(outputs, outcomes))
+
+
+def timesheet_audit_trail(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every source from the folder or the ledger to the layer table that holds its hours."""
+    tables_, work = _layers(spark, "audit")
+    outputs = src.export_files(spark, base_dir)
+    runs.bronze_load(outputs, tables_)
+    silver = runs.silver_load(spark, tables_, work).select("source_file", F.lit("silver").alias("layer"))
+    errors = runs.read_errors(spark, tables_).select("source_file", F.lit("error").alias("layer"))
+    return ledger.audit_trail(src.timesheet_docs(spark, base_dir), _ledger(spark, base_dir), outputs, silver.unionByName(errors))
+
+
+def missing_timesheets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weeks without a timesheet between a worker's first and last."""
+    return medallion.missing_weeks(silver_load(spark, base_dir))
+
+
+def gold_restatements(spark: SparkSession, base_dir: str, as_of: str = "2025-01-01 00:00:00") -> DataFrame:
+    """Closed months that late timesheets have changed since ``as_of``."""
+    tables_, work = _layers(spark, "restatements")
+    bronze = runs.bronze_load(src.export_files(spark, base_dir), tables_)
+    return medallion.restatements(runs.silver_load(spark, tables_, work), bronze, as_of)

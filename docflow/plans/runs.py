@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from docflow.functions import frames, names
 from docflow.operators import documents, export, ledger, medallion, records
-from docflow.sources import files, pdf
+from docflow.sources import files, pdf, versions
 from docflow.sources.tables import read_if_exists, store
 
 DEFAULT_RUN_TS = ledger.DEFAULT_RUN_TS
@@ -71,9 +71,10 @@ def reconcile_ledger_run(docs: DataFrame, outputs: DataFrame, ledger_location: s
     return stage_and_append(rows, ledger_location, work_dir)
 
 
-def incremental_run(docs: DataFrame, outputs: DataFrame, ledger_location: str, out_dir: str, work_dir: str,
-                    run_ts: str = DEFAULT_RUN_TS, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    """Process the PDF sources without a 'Y' ledger row, end to end.
+def run_pending(docs: DataFrame, outputs: DataFrame, ledger_location: str, out_dir: str, work_dir: str,
+                run_ts: str = DEFAULT_RUN_TS, run_date: str = DEFAULT_RUN_DATE) -> tuple[DataFrame, DataFrame]:
+    """Process the PDF sources without a 'Y' ledger row, end to end. Returns what became of each
+    (``path, export_status`` and its ledger row) and the ledger rows as appended.
 
     A pending source whose file is already in the output folder (``outputs``) is
     marked 'Y' without rewriting it; the others are extracted and exported (formats
@@ -104,6 +105,7 @@ def incremental_run(docs: DataFrame, outputs: DataFrame, ledger_location: str, o
     ts = ledger.run_timestamp(run_ts)
     written = F.coalesce(F.col("written"), F.lit(False))
     exported = paired.join(status, "path", "left").select(
+        "path", F.when(written, "written").when(F.col("written").isNull(), "no_record").otherwise("failed").alias("export_status"),
         F.col("filename").alias("pdf_source_file_name"),
         F.when(written, "Y").otherwise("N").alias("is_processed"),
         F.when(written, F.col("output_file_name")).alias("output_file_name"),
@@ -112,10 +114,24 @@ def incremental_run(docs: DataFrame, outputs: DataFrame, ledger_location: str, o
         F.when(~written, F.substring(reason, 1, ledger.ERROR_MESSAGE_LIMIT)).alias("error_message"),
     )
     already = matched.select(
+        "path", F.lit("existing").alias("export_status"),
         F.col("name").alias("pdf_source_file_name"), F.lit("Y").alias("is_processed"), "output_file_name",
         "output_file_format", ts.alias("processing_timestamp"), F.lit(None).cast("string").alias("error_message"),
     )
-    return stage_and_append(already.unionByName(exported), ledger_location, work_dir)
+    outcomes = store(already.unionByName(exported), f"{work_dir}/outcomes")
+    return outcomes, stage_and_append(outcomes.select(*ledger.LEDGER_COLUMNS), ledger_location, work_dir)
+
+
+def incremental_run(docs: DataFrame, outputs: DataFrame, ledger_location: str, out_dir: str, work_dir: str,
+                    run_ts: str = DEFAULT_RUN_TS, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """:func:`run_pending`, returning the ledger rows it appended."""
+    return run_pending(docs, outputs, ledger_location, out_dir, work_dir, run_ts, run_date)[1]
+
+
+def outputs_after(outputs: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The output files there were before a run, and those it wrote."""
+    written = outcomes.filter(F.col("export_status") == "written").select(F.col("output_file_name").alias("path"))
+    return outputs.select("path").unionByName(written)
 
 
 def full_refresh_run(docs: DataFrame, out_dir: str, ledger_location: str, work_dir: str,
@@ -125,14 +141,28 @@ def full_refresh_run(docs: DataFrame, out_dir: str, ledger_location: str, work_d
 
     Both locations must be new; earlier generations are never deleted here, so a
     failed rebuild leaves the current one intact. Returns the new ledger rows."""
-    spark = docs.sparkSession
     for location in (out_dir, ledger_location):
         if files.exists(location):
             raise FileExistsError(f"full refresh needs a new location, {location} is in use")
     paired = stored_pairs(docs, work_dir)
-    export_flat_files(records.extract_records(paired), out_dir, f"{work_dir}/export", run_date)
-    outputs = files.list_folder(spark, out_dir).select("path")
-    return reconcile_ledger_run(docs, outputs, ledger_location, work_dir, run_ts)
+    status = export_flat_files(records.extract_records(paired), out_dir, f"{work_dir}/export", run_date)
+    return reconcile_ledger_run(docs, written_files(status, out_dir), ledger_location, work_dir, run_ts)
+
+
+def written_files(status: DataFrame, out_dir: str) -> DataFrame:
+    """``path`` of every file an export wrote, from its status rows: the folder need not be listed."""
+    return status.filter("written").select(F.concat(F.lit(out_dir.rstrip("/") + "/"), "output_file_name").alias("path"))
+
+
+def refresh_published(docs: DataFrame, catalog: str, folder: str, run_ts: str = DEFAULT_RUN_TS, run_date: str = DEFAULT_RUN_DATE) -> None:
+    """Rebuild all output files and the ledger under ``folder``, then make both current in ``catalog``
+    at once (tables ``outputs``, a list of files, and ``ledger``). Until then, or if the rebuild fails,
+    readers of the catalog find the earlier pair."""
+    spark = docs.sparkSession
+    new = f"{folder.rstrip('/')}/refresh-{uuid.uuid4().hex[:12]}"
+    full_refresh_run(docs, f"{new}/outputs", f"{new}/ledger", f"{new}/work", run_ts, run_date)
+    store(written_files(spark.read.parquet(f"{new}/work/export/export_status"), f"{new}/outputs"), f"{new}/files")
+    versions.publish(spark, catalog, outputs=f"{new}/files", ledger=f"{new}/ledger")
 
 
 # Bronze, Silver and Gold tables.
@@ -155,6 +185,11 @@ class LayerTables:
     def errors(self) -> str:
         return f"{self.root}/silver_errors"
 
+    @property
+    def repairs(self) -> str:
+        """Rows repaired later: each generation adds them to Silver and takes them out of the error table."""
+        return f"{self.root}/silver_repairs"
+
     @property
     def gold_monthly(self) -> str:
         return f"{self.root}/gold_monthly"
@@ -200,15 +235,56 @@ def append_silver(bronze_rows: DataFrame, tables: LayerTables, work_dir: str) ->
     return sum(counts.values())
 
 
+def _repaired(spark: SparkSession, tables: LayerTables) -> DataFrame | None:
+    parts = files.generations(tables.repairs)
+    return spark.read.parquet(*parts) if parts else None
+
+
+def read_silver(spark: SparkSession, tables: LayerTables) -> DataFrame:
+    """The Silver table with the rows repaired so far."""
+    loaded, repaired = spark.read.parquet(tables.silver), _repaired(spark, tables)
+    return loaded if repaired is None else loaded.unionByName(repaired)
+
+
+def read_errors(spark: SparkSession, tables: LayerTables) -> DataFrame:
+    """The error table without the rows repaired so far."""
+    return frames.without_known(spark.read.parquet(tables.errors), _repaired(spark, tables), "source_file")
+
+
 def silver_load(spark: SparkSession, tables: LayerTables, work_dir: str) -> DataFrame:
     append_silver(spark.read.parquet(tables.bronze), tables, work_dir)
-    return spark.read.parquet(tables.silver)
+    return read_silver(spark, tables)
+
+
+def replay_quarantine(docs: DataFrame, tables: LayerTables, work_dir: str) -> DataFrame:
+    """Read the files in the error table again from the source documents they were written for.
+
+    Rows that now pass every expectation move to Silver. They are written once, as a generation of
+    repairs that readers of both tables take into account, so no reader finds a row in both tables
+    or in neither. Returns one stored row per file whose source is still there."""
+    spark = docs.sparkSession
+    work_dir = f"{work_dir}/attempt-{uuid.uuid4().hex[:12]}"
+    sources = documents.pdf_sources(docs).groupBy("name").agg(F.min("path").alias("path")).withColumn("h", F.md5("name"))
+    broken = read_errors(spark, tables).select("source_file", names.source_hash_of_output(names.base_name("source_file")).alias("h"))
+    matched = store(broken.filter(F.col("h").isNotNull()).join(sources, "h").drop("h"), f"{work_dir}/matched")
+    found = stored_pairs(docs.join(matched.select("path"), "path", "left_semi"), work_dir)
+    recs = store(records.extract_records(found).select("path", "fields"), f"{work_dir}/records")
+    checked = medallion.repaired_rows(matched.join(recs, "path", "left").select("source_file", "fields"))
+    result = store(checked.join(matched.select("source_file", F.col("name").alias("pdf_source_file_name")), "source_file"), f"{work_dir}/result")
+    repaired = medallion.fill_missing(result.filter(F.col("outcome") == "repaired"))
+    if not repaired.isEmpty():
+        repaired.write.parquet(files.new_generation(tables.repairs))
+    ok = F.col("outcome") == "repaired"
+    return result.select(
+        "source_file", "pdf_source_file_name", "outcome", "failed_rules",
+        F.when(ok, F.coalesce("worker", F.lit(medallion.MISSING_TEXT))).alias("worker"),
+        F.when(ok, F.coalesce("hours", F.lit(medallion.MISSING_HOURS).cast(medallion.HOURS_TYPE))).alias("hours"))
 
 
 def refresh_gold(spark: SparkSession, tables: LayerTables) -> None:
     """Recompute both Gold tables over the whole Silver table, so a late file counts
     in its own period. Each refresh writes a new generation of each table."""
-    silver = spark.read.parquet(tables.silver)
+    silver = read_silver(spark, tables)
     medallion.gold_monthly(silver).write.parquet(files.new_generation(tables.gold_monthly))
     medallion.gold_yearly(silver).write.parquet(files.new_generation(tables.gold_yearly))
 
@@ -254,4 +330,4 @@ def pdf_to_gold_run(uploads: DataFrame, out_dir: str, ledger_location: str, tabl
     earlier = files.read_flat_folder(spark, out_dir).select("path")
     incremental_run(docs, earlier, ledger_location, out_dir, work_dir, run_ts, run_date)
     medallion_refresh(files.read_flat_folder(spark, out_dir), tables, work_dir)
-    return medallion.weekly_hours(spark.read.parquet(tables.silver))
+    return medallion.weekly_hours(read_silver(spark, tables))

@@ -191,10 +191,11 @@ def new_generation(location: str) -> str:
     return f"{location.rstrip('/')}/{GENERATION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def latest_generation(location: str) -> str | None:
-    """The newest complete generation under ``location`` (one holding ``_SUCCESS``), or
-    None. A table rewritten in full is written as a new generation, so readers never see
-    a half-written table and earlier generations are left in place."""
+def generations(location: str) -> list[str]:
+    """The complete generations under ``location`` (those holding ``_SUCCESS``), newest first.
+
+    What belongs together is written as one generation, so readers see all of it or nothing,
+    and earlier generations are left in place."""
     import pyarrow.fs as pafs
 
     fs, root = _filesystem(resolved(location))
@@ -203,7 +204,10 @@ def latest_generation(location: str) -> str | None:
          if i.type == pafs.FileType.Directory and i.base_name.startswith(GENERATION_PREFIX)),
         reverse=True,
     )
-    for name in names_found:
-        if fs.get_file_info(f"{root.rstrip('/')}/{name}/_SUCCESS").type == pafs.FileType.File:
-            return f"{location.rstrip('/')}/{name}"
-    return None
+    complete = fs.get_file_info([f"{root.rstrip('/')}/{name}/_SUCCESS" for name in names_found])
+    return [f"{location.rstrip('/')}/{name}" for name, mark in zip(names_found, complete) if mark.type == pafs.FileType.File]
+
+
+def latest_generation(location: str) -> str | None:
+    """The newest complete generation under ``location``, or None."""
+    return next(iter(generations(location)), None)
