@@ -159,6 +159,22 @@ def _known_hours_total() -> Column:
     return F.coalesce(F.sum(known), F.lit(0).cast("decimal(19,2)")).cast("double")
 
 
+def period_of(grain: str) -> Column:
+    """The ``month`` (its first day) or ``year`` in which a reporting period starts."""
+    return (F.trunc("period_start", "month") if grain == "month" else F.year("period_start").cast("int")).alias(grain)
+
+
+def in_periods(silver: DataFrame, grain: str, periods: list) -> DataFrame:
+    """Silver rows that start in one of ``periods``. The scan skips what lies before or after all of them."""
+    if not periods:
+        return silver.limit(0)
+    if grain == "month":
+        first, last = F.lit(min(periods)), F.last_day(F.lit(max(periods)))
+    else:
+        first, last = (F.to_date(F.lit(f"{year:04}-{day}")) for year, day in ((min(periods), "01-01"), (max(periods), "12-31")))
+    return silver.filter(F.col("period_start").between(first, last) & period_of(grain).isin(periods))
+
+
 def gold_by(silver: DataFrame, *keys: Column) -> DataFrame:
     """Timesheets and known hours per worker and ``keys``; -1 hours count but add nothing."""
     return silver.groupBy(F.col("worker"), *keys).agg(
@@ -166,17 +182,17 @@ def gold_by(silver: DataFrame, *keys: Column) -> DataFrame:
 
 
 def gold_monthly(silver: DataFrame) -> DataFrame:
-    return gold_by(silver, F.trunc("period_start", "month").alias("month"))
+    return gold_by(silver, period_of("month"))
 
 
 def gold_yearly(silver: DataFrame) -> DataFrame:
-    return gold_by(silver, F.year("period_start").cast("int").alias("year"))
+    return gold_by(silver, period_of("year"))
 
 
 def weekly_hours(silver: DataFrame, week: str | None = None) -> DataFrame:
     """Hours per worker and reporting week, or for one week (``yyyy-MM-dd`` start)."""
     if week is not None:
-        silver = frames.keep_rows(silver, F.col("period_start") == F.to_date(F.lit(week)))
+        silver = silver.filter(F.col("period_start") == F.to_date(F.lit(week)))
     return gold_by(silver, F.col("period_start"), F.col("period_end"))
 
 

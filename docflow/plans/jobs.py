@@ -544,3 +544,12 @@ def gold_restatements(spark: SparkSession, base_dir: str, as_of: str = "2025-01-
     tables_, work = _layers(spark, "restatements")
     bronze = runs.bronze_load(src.export_files(spark, base_dir), tables_)
     return medallion.restatements(runs.silver_load(spark, tables_, work), bronze, as_of)
+
+
+def gold_late_files(spark: SparkSession, base_dir: str, until: str = "2026-07-01 00:00:00") -> DataFrame:
+    """Fill all layers with the files of before ``until``, then take in the others: the months and
+    years that the second run wrote."""
+    tables_, work = _layers(spark, "late-files")
+    outputs = src.export_files(spark, base_dir)
+    runs.load_layers(outputs.filter(F.col("modification_time") < F.to_timestamp(F.lit(until))), tables_, work)
+    return runs.load_layers(outputs, tables_, work)

@@ -281,31 +281,62 @@ def replay_quarantine(docs: DataFrame, tables: LayerTables, work_dir: str) -> Da
         F.when(ok, F.coalesce("hours", F.lit(medallion.MISSING_HOURS).cast(medallion.HOURS_TYPE))).alias("hours"))
 
 
-def refresh_gold(spark: SparkSession, tables: LayerTables) -> None:
-    """Recompute both Gold tables over the whole Silver table, so a late file counts
-    in its own period. Each refresh writes a new generation of each table."""
-    silver = read_silver(spark, tables)
-    medallion.gold_monthly(silver).write.parquet(files.new_generation(tables.gold_monthly))
-    medallion.gold_yearly(silver).write.parquet(files.new_generation(tables.gold_yearly))
-
-
 def read_gold(spark: SparkSession, location: str) -> DataFrame:
-    """The current generation of a Gold table."""
-    current = files.latest_generation(location)
-    if current is None:
+    """A Gold table as it is now. Each generation holds the periods that were rewritten when it was
+    made; a period counts as its newest generation has it."""
+    parts = files.generations(location)
+    if not parts:
         raise FileNotFoundError(f"no Gold table at {location}")
-    return spark.read.parquet(current)
+    if len(parts) == 1:
+        return spark.read.parquet(*parts)
+    rows = spark.read.option("basePath", location).parquet(*parts)
+    period = next(c for c in ("month", "year") if c in rows.columns)
+    newest = rows.groupBy(period).agg(F.max("gen").alias("gen"))
+    return rows.join(newest, [period, "gen"]).select(*[c for c in rows.columns if c != "gen"])
 
 
-def medallion_refresh(outputs: DataFrame, tables: LayerTables, work_dir: str) -> DataFrame:
+def update_gold(spark: SparkSession, tables: LayerTables) -> DataFrame:
+    """Bring both Gold tables up to date, rewriting only the months and years whose number of
+    timesheets differs from Silver's. Silver only ever grows, so this finds late files and repaired
+    rows alike, also those that an earlier, stopped run left behind.
+
+    Returns one row per period written: ``grain, period, n_new, n_timesheets, total_hours``."""
+    silver = read_silver(spark, tables)
+    report = spark.createDataFrame([], "grain string, period date, n_new bigint, n_timesheets bigint, total_hours double")
+    for grain, location, totals in (("month", tables.gold_monthly, medallion.gold_monthly), ("year", tables.gold_yearly, medallion.gold_yearly)):
+        counts = silver.groupBy(medallion.period_of(grain)).agg(F.count(F.lit(1)).alias("n"))
+        first = files.latest_generation(location) is None
+        if first:
+            counts = counts.withColumn("seen", F.lit(0).cast("bigint"))
+        else:
+            counts = counts.join(read_gold(spark, location).groupBy(grain).agg(F.sum("n_timesheets").alias("seen")), grain, "left").fillna(0, ["seen"])
+        # Only periods of the calendar reach the driver.
+        new = {r[grain]: r["n"] - r["seen"] for r in counts.filter("n <> seen").collect()}
+        if not new and not first:
+            continue
+        part = files.new_generation(location)
+        totals(medallion.in_periods(silver, grain, list(new))).write.parquet(part)
+        written = spark.createDataFrame(list(new.items()), f"{grain} {'date' if grain == 'month' else 'int'}, n_new bigint")
+        start = F.col(grain) if grain == "month" else F.make_date(F.col(grain), F.lit(1), F.lit(1))
+        sums = spark.read.parquet(part).groupBy(grain).agg(
+            F.sum("n_timesheets").alias("n_timesheets"), F.sum(F.col("total_hours").cast("decimal(19,2)")).cast("double").alias("total_hours"))
+        report = report.unionByName(written.join(sums, grain).select(F.lit(grain).alias("grain"), start.alias("period"), "n_new", "n_timesheets", "total_hours"))
+    return report
+
+
+def load_layers(outputs: DataFrame, tables: LayerTables, work_dir: str) -> DataFrame:
     """Bronze, Silver and Gold in order; a run that finds no new file changes nothing.
-    Returns the Gold monthly table."""
+    Returns the periods it wrote in Gold."""
     spark = outputs.sparkSession
-    new_bronze = append_bronze(outputs, tables.bronze)
-    new_silver = append_silver(spark.read.parquet(tables.bronze), tables, work_dir)
-    if new_bronze or new_silver or files.latest_generation(tables.gold_monthly) is None:
-        refresh_gold(spark, tables)
-    return read_gold(spark, tables.gold_monthly)
+    append_bronze(outputs, tables.bronze)
+    append_silver(spark.read.parquet(tables.bronze), tables, work_dir)
+    return update_gold(spark, tables)
+
+
+def medallion_refresh(outputs: DataFrame, tables: LayerTables, work_dir: str) -> DataFrame:
+    """:func:`load_layers`, returning the Gold monthly table."""
+    load_layers(outputs, tables, work_dir)
+    return read_gold(outputs.sparkSession, tables.gold_monthly)
 
 
 # From uploaded PDF files to the dashboard.
