@@ -1,6 +1,6 @@
 """Read a flat file's text into a map of normalized field names to text values.
 
-JSON is parsed with Spark's variant parser; XML and CSV with strict regular
+JSON is parsed with Spark's own reader, which keeps the order of members; XML and CSV with strict regular
 expressions, because their field sets change from batch to batch and a CSV header
 must bind to its own file's values (a schema-driven CSV reader binds by position).
 Keys are lower-cased, every run of characters other than letters and digits becomes
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# JSON as its standard has it, strings of any length.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str((1 << 31) - 1)}
 ENTRY_TYPE = "array<struct<k:string,v:string>>"
 _BOM = "^\\x{FEFF}"
 
@@ -57,32 +59,45 @@ def strip_bom(text) -> Column:
     return F.regexp_replace(_col(text), _BOM, "")
 
 
+def _closed(text: Column, mark: Column) -> Column:
+    """A text as the first of two array elements, the second one telling that the first ended.
+
+    Parsers stop after the first value and ignore what follows. No text can hold its own hash, so
+    only a text that is exactly one value leaves the hash in second place."""
+    return F.concat(F.lit("["), text, F.lit("\n,"), mark, F.lit("]"))
+
+
 def parse_json(text) -> Column:
-    """The JSON value a text holds as a variant, NULL when it is not valid JSON.
+    """The JSON value a text holds as a variant, NULL when it is not valid JSON, or when it repeats
+    a key or has a string that is too long for a variant (:func:`exact_json` reads these)."""
+    text = _col(text)
+    pair = F.try_parse_json(_closed(text, F.concat(F.lit('"'), F.md5(text), F.lit('"'))))
+    ended = (F.try_variant_get(pair, "$[1]", "string") == F.md5(text)) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(ended, F.try_variant_get(pair, "$[0]", "variant"))
+
 
-    The parser stops after the first value and ignores what follows, so the text is read as
-    the first of exactly two array elements: a cut or doubled value then shows."""
-    pair = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("\n,0]")))
-    only = F.try_variant_get(pair, "$[1]", "variant").isNotNull() & F.try_variant_get(pair, "$[2]", "variant").isNull()
-    return F.when(only, F.try_variant_get(pair, "$[0]", "variant"))
+def exact_json(text) -> Column:
+    """The text of the JSON value a text holds, repeated keys and strings of any length included;
+    NULL when it is not valid JSON."""
+    text = _col(text)
+    pair = F.from_json(_closed(text, F.concat(F.lit('"'), F.md5(text), F.lit('"'))), "array<string>", STRICT_JSON)
+    return F.when((F.size(pair) == 2) & (F.get(pair, F.lit(1)) == F.md5(text)), F.coalesce(F.get(pair, F.lit(0)), F.lit("null")))
+
+
+def is_json(text) -> Column:
+    """True for one valid JSON value. The slower reader only sees what the variant parser refuses."""
+    return F.when(parse_json(text).isNotNull(), F.lit(True)).otherwise(exact_json(text).isNotNull())
 
 
 def json_entries(text: Column) -> Column:
-    """Ordered entries of a JSON object, NULL when the text is not one object.
-
-    String members keep their value; other members are given as JSON text."""
-    v = parse_json(text)
-    members = F.try_variant_get(v, "$", "map<string,variant>")
-    as_text = F.transform(
-        F.map_entries(members),
-        lambda e: F.struct(
-            normalize_key(e["key"]).alias("k"),
-            F.when(F.schema_of_variant(e["value"]) == "STRING", F.try_variant_get(e["value"], "$", "string"))
-            .otherwise(F.to_json(e["value"])).alias("v"),
-        ),
-    )
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    return F.when(is_object & members.isNotNull(), as_text)
+    """Entries of a JSON object in the order of the text, NULL when the text is not one object.
+
+    String members keep their value; other members are given as JSON text. A repeated key has an
+    entry for each time."""
+    pair = F.from_json(_closed(text, F.concat(F.lit('{"":"'), F.md5(text), F.lit('"}'))), "array<map<string,string>>", STRICT_JSON)
+    ended = (F.size(pair) == 2) & (F.try_element_at(F.get(pair, F.lit(1)), F.lit("")) == F.md5(text))
+    return F.when(ended, F.transform(F.map_entries(F.get(pair, F.lit(0))), lambda e: F.struct(
+        normalize_key(e["key"]).alias("k"), F.coalesce(e["value"], F.lit("null")).alias("v"))))
 
 
 def unescape_xml(value: Column) -> Column:

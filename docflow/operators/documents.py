@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docflow.functions import frames, html, names, pdf
-from docflow.functions.payloads import parse_json
+from docflow.functions.payloads import STRICT_JSON, exact_json, is_json, parse_json
 
 ELEMENT_TYPE = "struct<element_type:string,content:string,has_content:boolean>"
 INVALID_JSON_MESSAGE = "decoder output is not valid JSON"
@@ -75,11 +75,23 @@ def _has_string_member(v: Column, key: str) -> Column:
     return F.coalesce(F.schema_of_variant(member) == "STRING", F.lit(False))
 
 
+def _element_of_text(element: Column) -> Column:
+    """A layout element from its JSON text, whose string members start with a quote there."""
+    members = F.from_json(element, "map<string,string>", STRICT_JSON)
+
+    def text(key: str) -> Column:
+        return F.when(element.contains(f'"{key}":"'), F.try_element_at(members, F.lit(key)))
+    return F.struct(text("type").alias("element_type"), text("content").alias("content"), text("content").isNotNull().alias("has_content"))
+
+
 def with_parsed(docs: DataFrame) -> DataFrame:
     """Add ``parsed`` (the decoder text as a variant, NULL when not valid JSON), ``ok``
     and ``elements`` (the typed members of ``document.elements``; empty when it is
     missing or not an array)."""
     parsed = frames.spread(docs).withColumn("parsed", parse_json("parsed_content"))
+    # Only texts that the variant parser refuses are read once more.
+    parsed = parsed.withColumn("exact", F.when(F.col("parsed").isNull(), exact_json("parsed_content")))
+    refused = F.transform(F.from_json("exact", "document struct<elements:array<string>>", STRICT_JSON)["document"]["elements"], _element_of_text)
     members = F.try_variant_get("parsed", "$.document.elements", "array<variant>")
     elements = F.transform(
         members,
@@ -91,9 +103,9 @@ def with_parsed(docs: DataFrame) -> DataFrame:
     )
     return parsed.select(
         "*",
-        F.col("parsed").isNotNull().alias("ok"),
-        F.coalesce(elements, F.array().cast(f"array<{ELEMENT_TYPE}>")).alias("elements"),
-    ).drop("parsed")
+        (F.col("parsed").isNotNull() | F.col("exact").isNotNull()).alias("ok"),
+        F.coalesce(elements, F.when(F.col("exact").isNotNull(), refused), F.array().cast(f"array<{ELEMENT_TYPE}>")).alias("elements"),
+    ).drop("parsed", "exact")
 
 
 def parse_error() -> Column:
@@ -138,7 +150,7 @@ def table_elements(parsed: DataFrame) -> DataFrame:
 
 def decode_failures(docs: DataFrame) -> DataFrame:
     """Documents the decoder could not read or whose output is unusable, with the reason."""
-    parsed = docs.withColumn("_ok", parse_json("parsed_content").isNotNull())
+    parsed = docs.withColumn("_ok", is_json("parsed_content"))
     bad = F.col("decode_error").isNotNull() | F.col("parsed_content").isNull() | ~F.col("_ok")
     reason = (
         F.when(F.col("length") == 0, "empty_file")

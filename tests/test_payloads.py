@@ -5,7 +5,10 @@ from __future__ import annotations
 from datetime import date, datetime
 from decimal import Decimal
 
-from docflow.operators import medallion
+from pyspark.sql import functions as F
+
+from docflow.functions.payloads import json_entries
+from docflow.operators import documents, medallion
 from tests.helpers import exports_frame
 
 KEY = "timesheets_20250317_to_20250323_"
@@ -69,3 +72,34 @@ def test_gold_counts_unknown_hours_but_adds_nothing(spark):
     assert got == [("W1", date(2025, 3, 1), 3, 10.0)]
     q = medallion.weekly_hours_quantiles(silver).collect()[0]
     assert (q.n_timesheets, q.p50_hours, q.p90_hours) == (2, 1.75, 8.25)
+
+
+EXACT_CASES = [
+    ('{"a":1,"a":2}', {"a": "1"}), ('{"a":1},0] anything', None), ('{"Site":"first","site":"second"}', {"site": "first"}), ('{"b":"1","a":null,"B":[1,{"c":"d"}]}', {"b": "1", "a": "null"}),
+    ('{"a":1} {"a":2}', None), ("{'a':1}", None), ("[1]", None), ('"text"', None), ("", None), ("{}", {}), ('{"a":[1,{"b":2}],"b":true}', {"a": '[1,{"b":2}]', "b": "true"})]
+
+
+def test_json_files_keep_order_and_repeated_keys(spark):
+    rows = spark.createDataFrame([(str(i), "json", text) for i, (text, _) in enumerate(EXACT_CASES)], "source_file string, format string, payload string")
+    found = {int(r["source_file"]): r["fields"] for r in medallion.payload_fields(rows).collect()}
+    assert found == {i: fields for i, (_, fields) in enumerate(EXACT_CASES)}
+
+
+def test_documents_are_valid_as_the_standard_has_it(spark):
+    table = '<table><tr><td>Worker</td><td>%s</td></tr></table>'
+    texts = {
+        '{"document":{"elements":[{"type":"table","content":"%s"}]},"v":1,"v":2}' % (table % "W1"): (True, "W1"),
+        '{"document":{"elements":[{"type":"table","content":"%s"}]}},0] more' % (table % "W1"): (False, None),
+        '{"document":{"elements":[{"type":"table","content":5,"x":1,"x":2}]}}': (True, None)}
+    docs = spark.createDataFrame([(f"/in/{i}.pdf", t, None) for i, t in enumerate(texts)], "path string, parsed_content string, decode_error string")
+    found = {r["path"]: (r["ok"], r["pairs"][0]["value"] if r["pairs"] else None) for r in documents.document_pairs(docs).collect()}
+    assert found == {f"/in/{i}.pdf": expected for i, expected in enumerate(texts.values())}
+
+
+def test_strings_of_any_length_are_read(spark):
+    n = 21 << 20
+    text = F.concat(F.lit('{"document":{"elements":[{"type":"text","content":"'), F.repeat(F.lit("x"), F.lit(n)), F.lit('"}]}}'))
+    docs = spark.range(1).select(F.lit("/in/a.pdf").alias("path"), text.alias("parsed_content"), F.lit(None).cast("string").alias("decode_error"))
+    assert documents.with_parsed(docs).select("ok", F.length(F.col("elements")[0]["content"])).first()[:] == (True, n)
+    file = spark.range(1).select(F.concat(F.lit('{"a":"'), F.repeat(F.lit("x"), F.lit(n)), F.lit('"}')).alias("text"))
+    assert file.select(F.length(json_entries(F.col("text"))[0]["v"])).first()[0] == n
