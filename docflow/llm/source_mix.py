@@ -2,8 +2,10 @@
 
 Every source gets a target number of words. The ratio of target to size says how often
 a document of the source is expected in the mix: its whole part is given to every
-document as certain copies, its fraction is the inclusion probability of one more copy.
-For that copy documents are ranked by the odds of a random number divided by their
+document as certain copies, its fraction is the share of words in one more copy. For that copy
+every document has an inclusion probability of its own: short documents a higher one than long
+ones, since more of them say more different things, and such that the expected words stay the
+same. Documents are ranked by the odds of a random number divided by their
 inclusion odds, and each source takes its documents in that order until its target is
 filled (Rosén, "On sampling with probability proportional to size", 1997).
 
@@ -37,7 +39,8 @@ def sized_documents(docs: DataFrame) -> DataFrame:
 
 
 def source_targets(sized: DataFrame, weights=WEIGHTS, share: float = SHARE, most: int = MOST_COPIES) -> DataFrame:
-    """``source, source_size, target``, one row per source.
+    """``source, source_size, target``, one row per source, with the size of its ``longest`` document
+    and the ``usual`` size, as a part of that, of the document that a word is in.
 
     Sources in code-point order (null last) carry ``weights`` in turn and share ``share``
     times all words. A target stops at ``most`` times its source's size and the excess is
@@ -46,7 +49,9 @@ def source_targets(sized: DataFrame, weights=WEIGHTS, share: float = SHARE, most
     in_order = Window.orderBy(F.col("source").asc_nulls_last())
     by_room = Window.orderBy("room", "place")
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (F.col("place") % len(weights) + 1).cast("int"))
-    rooms = (sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    square = (F.col("size").cast("decimal(19,0)") * F.col("size").cast("decimal(19,0)"))
+    sizes = F.sum("size").alias("source_size"), F.max("size").alias("longest"), F.sum(square).cast("double").alias("squares")
+    rooms = (sized.groupBy("source").agg(*sizes)
              .withColumn("place", F.row_number().over(in_order) - 1)
              .withColumn("weight", weight)
              .withColumn("full", F.col("source_size") * float(most))
@@ -58,13 +63,21 @@ def source_targets(sized: DataFrame, weights=WEIGHTS, share: float = SHARE, most
               .withColumn("level", level)
               .withColumn("level", F.min(F.when(F.col("level") <= F.col("room"), F.struct("room", "place", "level"))).over(everything)["level"]))
     target = F.least(F.col("full"), F.coalesce(F.col("level") * F.col("weight"), F.col("full")))
-    return levels.select("source", "source_size", target.alias("target"))
+    usual = F.when(F.col("source_size") > 0, F.col("squares") / F.col("source_size") / F.col("longest")).otherwise(0.0)
+    return levels.select("source", "source_size", target.alias("target"), F.greatest("longest", F.lit(1)).alias("longest"), usual.alias("usual"))
 
 
 def _copies() -> Column:
     return F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
 
 
+def inclusion_chance() -> Column:
+    """A document's own chance to be in the last copy, from 0 to 1. Weighted by size, the chances of a
+    source average to ``chance``: what long documents lose short ones gain."""
+    reach = F.least(F.col("chance"), 1 - F.col("chance"))
+    return F.col("chance") + reach * (F.col("usual") - F.col("size") / F.col("longest"))
+
+
 def pareto_rank(random: Column, chance: Column) -> Column:
     """Random odds over inclusion odds, mapped from (0, ∞) to (0, 1) in the same order."""
     odds = random * (1 - chance)
@@ -81,7 +94,7 @@ def mix_plan(sized: DataFrame, **options) -> DataFrame:
     open_rows = (sized.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
                  .filter((F.col("chance") > 0) & (F.col("size") > 0))
                  .select("source", "size", (F.col("chance") * F.col("source_size")).alias("wanted"), F.lit(0).cast("long").alias("before"),
-                         pareto_rank(F.col("random"), F.col("chance")).alias("rank")))
+                         pareto_rank(F.col("random"), inclusion_chance()).alias("rank")))
     in_rank = Window.partitionBy("source").orderBy("cell")
     for width in (_CELLS, _CELLS ** 2):
         cell = F.floor(F.col("rank") * width)
@@ -104,7 +117,7 @@ def mix_plan(sized: DataFrame, **options) -> DataFrame:
 
 
 def _times() -> Column:
-    more = (F.col("chance") > 0) & (pareto_rank(F.col("random"), F.col("chance")) <= F.col("last_rank"))
+    more = (F.col("chance") > 0) & (pareto_rank(F.col("random"), inclusion_chance()) <= F.col("last_rank"))
     return F.col("copies") + F.when(more, 1).otherwise(0)
 
 
@@ -128,7 +141,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: the columns of ``docs``, each row as often as the mix takes it."""
     plan = stored(mix_plan(stored(sized_documents(docs), "sizes"), **options), "plan")
     whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    rows = _with_plan(docs.select(whole, "source", random_number().alias("random")), plan)
+    rows = _with_plan(docs.select(whole, "source", F.size(word_array(text_or_empty())).alias("size"), random_number().alias("random")), plan)
     repeated = rows.select("row", F.explode(F.array_repeat(F.lit(1), _times().cast("int"))))
     return repeated.select("row.*")
 

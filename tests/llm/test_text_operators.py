@@ -264,3 +264,14 @@ def test_pipeline_keeps_columns_and_takes_empty_tables(spark, odd, tmp_path):
             assert result.columns == docs.columns
         if stage_docs is not docs:
             assert result.count() == 0
+
+
+def test_chances_favour_short_documents_and_keep_the_expected_words(spark):
+    sizes = [3, 10, 10, 50, 400, 7, 1000, 120]
+    docs = make_docs(spark, [(5 * i, " ".join(["w"] * n)) for i, n in enumerate(sizes)]).withColumn("source", F.lit("one"))
+    sized = source_mix.sized_documents(docs)
+    plan = source_mix.source_targets(sized).withColumn("chance", F.lit(0.5)).drop("source")
+    rows = sized.crossJoin(plan).select("size", source_mix.inclusion_chance().alias("own")).collect()
+    chances = {r["size"]: r["own"] for r in rows}
+    assert all(0 <= c <= 1 for c in chances.values()) and sorted(chances, key=chances.get, reverse=True) == sorted(chances)
+    assert math.isclose(sum(r["size"] * r["own"] for r in rows), 0.5 * sum(sizes))
