@@ -115,6 +115,27 @@ def state_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return both.groupBy(*keys).agg(F.sum("b").alias("n_before"), F.sum("a").alias("n_after"))
 
 
+def processing_backlog(docs: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per week: sources that arrived, were processed for the first time, and were pending at its end.
+
+    Only one row per week of the calendar is left when weeks are put in order."""
+    done = ledger.filter(F.col("is_processed") == "Y").groupBy(F.col("pdf_source_file_name").alias("name")).agg(F.min("processing_timestamp").alias("first"))
+    sources = docs.select(names.base_name("path").alias("name"), "modification_time").filter(names.has_suffix("name")).join(done, "name", "left")
+
+    def week(moment: Column) -> Column:
+        return F.trunc(moment.cast("date"), "week")
+    finished = F.when(F.col("first").isNotNull(), F.greatest("first", "modification_time"))
+    events = sources.select(F.inline(F.array(
+        F.struct(week(F.col("modification_time")).alias("week_start"), F.lit(1).alias("a"), F.lit(0).alias("p")),
+        F.struct(week(finished).alias("week_start"), F.lit(0).alias("a"), F.lit(1).alias("p"))))).filter("week_start is not null")
+    counts = events.groupBy("week_start").agg(F.sum("a").alias("n_arrived"), F.sum("p").alias("n_processed"))
+    weeks = counts.agg(F.min("week_start").alias("first"), F.max("week_start").alias("last")).filter("first is not null").select(
+        F.explode(F.expr("sequence(first, last, interval 7 days)")).alias("week_start"))
+    filled = weeks.join(counts, "week_start", "left").fillna(0, ["n_arrived", "n_processed"])
+    upto = Window.orderBy("week_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return filled.select("week_start", "n_arrived", "n_processed", F.sum(F.col("n_arrived") - F.col("n_processed")).over(upto).alias("n_pending"))
+
+
 def output_usage(outputs: DataFrame, ledger: DataFrame) -> DataFrame:
     """Every output file with the number of sources whose current 'Y' row names it."""
     used = current_state(ledger).filter(F.col("is_processed") == "Y").groupBy("output_file_name").agg(F.count(F.lit(1)).alias("n"))

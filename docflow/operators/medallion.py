@@ -228,6 +228,38 @@ def worker_week_duplicate_sources(silver: DataFrame) -> DataFrame:
     return keyed.join(shared, ["worker", "period_start"]).select("worker", "period_start", "source_file", "n_timesheets")
 
 
+def staffing_hours(silver: DataFrame) -> DataFrame:
+    """Monthly timesheets, known hours and workers per buyer, supplier and site, with subtotals per
+    supplier, buyer and month.
+
+    Timesheets are first summed per worker, so the subtotals are made of few rows."""
+    names_ = ["buyer", "supplier", "site"]
+    known = F.when(F.col("hours") != MISSING_HOURS, F.col("hours"))
+    each = silver.groupBy(period_of("month"), *names_, "worker").agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(known), F.lit(0).cast("decimal(19,2)")).alias("known"))
+    level = F.element_at(F.array(*[F.lit(x) for x in ("site", "supplier", "buyer", "month")]),
+                         (F.grouping("buyer") + F.grouping("supplier") + F.grouping("site") + 1).cast("int"))
+    months = F.col("month")
+    sets = [[months, *map(F.col, names_[:n])] for n in range(3, -1, -1)]
+    totals = each.groupingSets(sets, months, *names_).agg(
+        level.alias("level"), F.sum("n").alias("n_timesheets"), F.sum("known").cast("double").alias("total_hours"),
+        F.count_distinct(F.when(F.col("worker") != MISSING_TEXT, F.col("worker"))).alias("n_workers"))
+    return totals.select("month", "level", *names_, "n_timesheets", "total_hours", "n_workers")
+
+
+def content_differences(files: DataFrame) -> DataFrame:
+    """Fields in which a flat file and its source document differ: ``files`` has ``source_file``, and the
+    normalized field maps ``fields`` of the file and ``source_fields`` of the document.
+
+    Values are compared without outer white space and with entities decoded; empty is missing."""
+    def value(fields: str, key: Column) -> Column:
+        found = payloads.unescape_xml(F.regexp_replace(F.try_element_at(F.col(fields), key), html.EDGE_SPACE_PATTERN, ""))
+        return F.nullif(found, F.lit(""))
+    keys = F.array_remove(F.array_union(F.map_keys("fields"), F.coalesce(F.map_keys("source_fields"), F.array().cast("array<string>"))), "filename")
+    both = F.transform(keys, lambda k: F.struct(k.alias("field"), value("fields", k).alias("file_value"), value("source_fields", k).alias("source_value")))
+    return files.select("source_file", F.inline(F.filter(both, lambda x: ~x["file_value"].eqNullSafe(x["source_value"]))))
+
+
 def missing_weeks(silver: DataFrame) -> DataFrame:
     """Unbroken runs of weeks without a timesheet between a worker's first and last week.
 
@@ -268,6 +300,12 @@ def record_silver_rows(records: DataFrame, source_file: str = "filename", key: C
     return expectations(_standardize_with_key(read, names.month_range_key("source_file") if key is None else key))
 
 
+def document_fields(paired: DataFrame) -> DataFrame:
+    """``path, source_fields``: the first value of each normalized field of a document, in document order."""
+    entries = F.transform("pairs", lambda p: F.struct(payloads.normalize_key(p["field"]).alias("k"), p["value"].alias("v")))
+    return payloads.with_first_per_key(paired.select("path", entries.alias("_entries")), "_entries", "source_fields").drop("_entries")
+
+
 def repaired_rows(matched: DataFrame) -> DataFrame:
     """Error-table files typed again from their source's record: ``matched`` has ``source_file`` and
     ``fields``, NULL without a record. Adds ``outcome``, and keeps ``failed_rules`` where there is a record."""

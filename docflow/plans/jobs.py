@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docflow.functions import frames
+from docflow.functions import frames, names
 from docflow.operators import documents, export, ledger, medallion, naming, records, tables
 from docflow.plans import runs
 from docflow.session import new_run_dir
@@ -553,3 +553,24 @@ def gold_late_files(spark: SparkSession, base_dir: str, until: str = "2026-07-01
     outputs = src.export_files(spark, base_dir)
     runs.load_layers(outputs.filter(F.col("modification_time") < F.to_timestamp(F.lit(until))), tables_, work)
     return runs.load_layers(outputs, tables_, work)
+
+
+def staffing_hours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Who supplies which work where, per month, with subtotals."""
+    return medallion.staffing_hours(silver_load(spark, base_dir))
+
+
+def processing_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Arrivals, first processing and backlog of source documents per week."""
+    return ledger.processing_backlog(src.timesheet_docs(spark, base_dir), _ledger(spark, base_dir))
+
+
+def output_content_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fields in which a flat file differs from the document it was written for."""
+    run = new_run_dir(spark, "content-audit")
+    docs = src.timesheet_docs(spark, base_dir)
+    read = store(frames.keep_rows(medallion.payload_fields(_bronze(spark, base_dir)), F.col("ok")), f"{run}/files")
+    sources = documents.pdf_sources(docs).select("path", F.md5("name").alias("h"))
+    matched = read.withColumn("h", names.source_hash_of_output(names.base_name("source_file"))).filter("h is not null").join(sources, "h")
+    found = store(medallion.document_fields(runs.stored_pairs(docs, run)), f"{run}/documents")
+    return medallion.content_differences(matched.join(found, "path"))

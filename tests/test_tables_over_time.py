@@ -152,3 +152,43 @@ def test_restatements_match_two_separate_totals(spark, sf001):
     found = {(r["worker"], r["month"]): tuple(r)[2:] for r in jobs.gold_restatements(spark, sf001).collect()}
     assert found == expected and expected
     assert jobs.gold_restatements(spark, sf001, "2100-01-01 00:00:00").collect() == []
+
+
+def test_staffing_levels_add_up(spark, sf001):
+    silver = jobs.silver_load(spark, sf001).collect()
+    plain = defaultdict(lambda: [0, 0, set()])
+    for r in silver:
+        month, names = r["period_start"].replace(day=1), (r["buyer"], r["supplier"], r["site"])
+        for n, level in enumerate(("month", "buyer", "supplier", "site")):
+            group = plain[(month, level, *names[:n], *[None] * (3 - n))]
+            group[0] += 1
+            group[1] += r["hours"] if r["hours"] != -1 else 0
+            group[2] |= {r["worker"]} - {"-1"}
+    found = {tuple(r)[:5]: tuple(r)[5:] for r in jobs.staffing_hours(spark, sf001).collect()}
+    assert found == {k: (n, float(hours), len(workers)) for k, (n, hours, workers) in plain.items()}
+
+
+def test_backlog_ends_with_the_pending_documents(spark, sf001, odd):
+    for folder in (sf001, odd):
+        rows = jobs.processing_backlog(spark, folder).orderBy("week_start").collect()
+        pending = 0
+        for i, r in enumerate(rows):
+            pending += r["n_arrived"] - r["n_processed"]
+            assert r["n_pending"] == pending and r["week_start"] == rows[0]["week_start"] + timedelta(7 * i)
+        assert rows[0]["week_start"].weekday() == 0
+        assert sum(r["n_arrived"] for r in rows) == jobs.pdf_sources(spark, folder).count()
+        assert pending == jobs.pending_documents(spark, folder).count()
+
+
+def test_content_differences_are_found_field_by_field(spark):
+    rows = [("/out/a", {"worker": " W1 ", "site": "A &amp; B", "hours": "8", "note": "", "filename": "x"}, {"worker": "W1", "site": "A & B", "hours": "9", "buyer": "B1"}),
+            ("/out/b", {"worker": "w", "note": ""}, None)]
+    found = medallion.content_differences(spark.createDataFrame(rows, "source_file string, fields map<string,string>, source_fields map<string,string>"))
+    assert {tuple(r) for r in found.collect()} == {("/out/a", "hours", "8", "9"), ("/out/a", "buyer", None, "B1"), ("/out/b", "worker", "w", None)}
+
+
+def test_content_audit_covers_files_of_known_sources(spark, sf001):
+    audit = jobs.output_content_audit(spark, sf001)
+    known = {hashlib.md5(r["name"].encode()).hexdigest() for r in jobs.pdf_sources(spark, sf001).collect()}
+    rows = audit.collect()
+    assert rows and all(r["source_file"].split("_")[-1].split(".")[0] in known and r["file_value"] != r["source_value"] for r in rows)
