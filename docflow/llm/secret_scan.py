@@ -37,13 +37,30 @@ MIN_RANDOM = 0.001
 _BLOCK = 64
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)``, the value computed once however often ``use`` refers to it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def running(numbers: Column, combine) -> Column:
+    """What ``combine`` makes of the numbers up to each one, starting from 0, in blocks so that long
+    arrays stay cheap."""
+    def along(start: Column, block: Column) -> Column:
+        return F.aggregate(block, F.array(start), lambda made, n: F.array_append(made, combine(F.element_at(made, -1), n)))
+
+    def cut(values: Column) -> Column:
+        last = F.floor((F.size(values) - 1) / _BLOCK).cast("int")
+        return F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda b: F.slice(values, b * _BLOCK + 1, _BLOCK))
+
+    def joined(blocks: Column) -> Column:
+        whole = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), combine))
+        return _once(along(F.lit(0), whole), lambda starts: F.flatten(F.transform(blocks, lambda block, i: F.slice(along(F.get(starts, i), block), 2, _BLOCK))))
+    return _once(numbers, lambda values: _once(cut(values), joined))
+
+
 def running_totals(numbers: Column) -> Column:
-    """Sums of the numbers up to each one, in blocks so that long arrays stay cheap."""
-    add = lambda start, block: F.aggregate(block, F.array(start), lambda sums, n: F.array_append(sums, F.element_at(sums, -1) + n))
-    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(numbers) - 1) / _BLOCK).cast("int")),
-                         lambda b: F.slice(numbers, b * _BLOCK + 1, _BLOCK))
-    starts = add(F.lit(0), F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda total, n: total + n)))
-    return F.flatten(F.transform(blocks, lambda block, i: F.slice(add(F.get(starts, i), block), 2, _BLOCK)))
+    """Sums of the numbers up to each one."""
+    return running(numbers, lambda total, n: total + n)
 
 
 def _spans(found: str, pattern: str, kind: int) -> Column:
@@ -135,7 +152,7 @@ def masked_documents(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     ``n_chars``, where present, follows the new text."""
     found = find_secrets(docs)
     # What is kept lies between the furthest end so far and the next start.
-    ends = F.aggregate("spans", F.array(F.lit(0)), lambda ends, s: F.array_append(ends, F.greatest(F.element_at(ends, -1), s["end"])))
+    ends = F.concat(F.array(F.lit(0)), running(F.transform("spans", lambda s: s["end"]), lambda most, end: F.greatest(most, end)))
     found = found.withColumn("ends", F.when(F.size("spans") > 0, ends))
     kept = F.transform("ends", lambda end, i: F.struct(end.alias("end"), F.coalesce(F.get("spans", i)["start"], F.char_length("text")).alias("next")))
     pieces = F.transform(F.filter(kept, lambda k: k["next"] >= k["end"]), lambda k: F.substring(F.col("text"), k["end"] + 1, k["next"] - k["end"]))
