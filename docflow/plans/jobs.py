@@ -574,3 +574,10 @@ def output_content_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     matched = read.withColumn("h", names.source_hash_of_output(names.base_name("source_file"))).filter("h is not null").join(sources, "h")
     found = store(medallion.document_fields(runs.stored_pairs(docs, run)), f"{run}/documents")
     return medallion.content_differences(matched.join(found, "path"))
+
+
+def restore_output_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lost and damaged output files, and whether their source could restore them."""
+    run = new_run_dir(spark, "restore")
+    return runs.restore_outputs(src.timesheet_docs(spark, base_dir), src.export_files(spark, base_dir), _ledger(spark, base_dir),
+                                f"{run}/outputs", f"{run}/work")

@@ -165,6 +165,36 @@ def refresh_published(docs: DataFrame, catalog: str, folder: str, run_ts: str =
     versions.publish(spark, catalog, outputs=f"{new}/files", ledger=f"{new}/ledger")
 
 
+def restore_outputs(docs: DataFrame, outputs: DataFrame, history: DataFrame, out_dir: str, work_dir: str) -> DataFrame:
+    """Write output files again that the ledger ``history`` names but that are lost from ``outputs`` or
+    cannot be read, under their old names, from the documents they came from.
+
+    ``outputs`` has ``path, modification_time, payload``. Nothing else in ``out_dir`` is touched. Returns
+    one stored row per source with a problem: ``pdf_source_file_name, output_file_name, problem, outcome``."""
+    work_dir = f"{work_dir}/attempt-{uuid.uuid4().hex[:12]}"
+    fmt = names.classify_format("output_file_name")
+    expected = ledger.current_state(history).filter((F.col("is_processed") == "Y") & fmt.isin(*names.OUTPUT_FORMATS))
+    read = medallion.payload_fields(medallion.bronze_rows(outputs)).select(names.base_name("source_file").alias("output_file_name"), "ok")
+    problem = F.when(F.col("ok").isNull(), "lost").when(~F.col("ok"), "damaged")
+    broken = expected.select("pdf_source_file_name", "output_file_name").join(store(read, f"{work_dir}/read"), "output_file_name", "left")
+    broken = store(broken.withColumn("problem", problem).filter("problem is not null").drop("ok"), f"{work_dir}/broken")
+
+    recs = records.extract_records(stored_pairs(docs, work_dir))
+    fields, tags = export.batch_columns(recs)
+    wanted = recs.select("filename", "fields").join(broken.select(F.col("pdf_source_file_name").alias("filename"), "output_file_name"), "filename")
+    rendered = export.render_payloads(wanted.withColumn("output_file_format", fmt), fields, tags)
+    # Of several sources that name one file, the greatest name wins.
+    rows = rendered.select("output_file_name", F.col("filename").alias("path"), "payload")
+    written = store(files.write_named_files(rows, out_dir), f"{work_dir}/written").filter("written").select("output_file_name", F.lit(True).alias("new"))
+
+    present = docs.select(names.base_name("path").alias("pdf_source_file_name")).distinct().withColumn("here", F.lit(True))
+    found = wanted.select(F.col("filename").alias("pdf_source_file_name")).distinct().withColumn("known", F.lit(True))
+    outcome = (F.when(F.col("here").isNull(), "source_gone").when(F.col("known").isNull(), "no_record")
+               .when(F.col("new").isNull(), "not_written").otherwise("restored"))
+    judged = broken.join(present, "pdf_source_file_name", "left").join(found, "pdf_source_file_name", "left").join(written, "output_file_name", "left")
+    return store(judged.select("pdf_source_file_name", "output_file_name", "problem", outcome.alias("outcome")), f"{work_dir}/result")
+
+
 # Bronze, Silver and Gold tables.
 
 @dataclass(frozen=True)

@@ -13,7 +13,7 @@ from docflow.operators import ledger, medallion
 from docflow.plans import jobs, runs
 from docflow.session import new_run_dir
 from docflow.sources import tables as src
-from docflow.sources import versions
+from docflow.sources import files, versions
 from docflow.sources.tables import store
 
 EXPORT = "path string, modification_time timestamp, length bigint, payload string"
@@ -192,3 +192,18 @@ def test_content_audit_covers_files_of_known_sources(spark, sf001):
     known = {hashlib.md5(r["name"].encode()).hexdigest() for r in jobs.pdf_sources(spark, sf001).collect()}
     rows = audit.collect()
     assert rows and all(r["source_file"].split("_")[-1].split(".")[0] in known and r["file_value"] != r["source_value"] for r in rows)
+
+
+def test_restored_files_are_whole_again(spark, sf001):
+    root = new_run_dir(spark, "restore")
+    docs, outputs, history = (read(spark, sf001) for read in (src.timesheet_docs, src.export_files, src.processing_ledger))
+    first = runs.restore_outputs(docs, outputs, history, f"{root}/out", f"{root}/work").collect()
+    restored = {r["output_file_name"] for r in first if r["outcome"] == "restored"}
+    new = files.read_flat_folder(spark, f"{root}/out")
+    assert restored == {r["path"].rsplit("/", 1)[1] for r in new.collect()} and restored
+    assert {r["outcome"] for r in first} <= {"restored", "no_record", "source_gone"}
+    lost = {r["output_file_name"] for r in first if r["problem"] == "lost"}
+    assert lost == {r["output_file_name"] for r in jobs.missing_output_files(spark, sf001).collect()}
+    kept = outputs.filter(~F.element_at(F.split("path", "/"), -1).isin(*restored)).unionByName(new)
+    again = runs.restore_outputs(docs, kept, history, f"{root}/out", f"{root}/work").collect()
+    assert sorted(map(tuple, again)) == sorted(tuple(r) for r in first if r["outcome"] != "restored")
