@@ -160,6 +160,9 @@ def test_token_counts_match_the_tokenizer(spark, odd_texts):
 def test_repeated_bytes_match_a_plain_scan(spark, odd_texts):
     passage = invented(20, 30)
     texts = odd_texts + [(30 + i, invented(40 + i, 20 * i) + passage + invented(70 + i, 9)) for i in range(8)]
+    # Long runs of one character, and many rows without an id that share a passage.
+    texts += [(50 + i, invented(90 + i, 3) + "x" * (3000 + i)) for i in range(3)] + [(None, invented(100 + i, 12) + passage) for i in range(30)]
+    texts += [(None, invented(140 + i % 2, 20) + odd_texts[6][1][:900]) for i in range(6)]
     first: dict[bytes, int] = {}
     order = lambda i: repeated_text.LAST if i is None else i
     for i, t in texts:
@@ -190,7 +193,7 @@ def test_windows_of_several_suffix_arrays_are_merged():
             least[body[p:p + 50]] = min(least.get(body[p:p + 50], i), i)
     for block in (200, 1 << 20):
         found = repeated_text.earliest(bodies, ids, block)
-        assert [f.tolist() for f in found] == [[least[b[p:p + 50]] for p in range(len(b) - 49)] for b in bodies]
+        assert found.tolist() == [least[b[p:p + 50]] for b in bodies for p in range(len(b) - 49)]
 
 
 def test_languages_on_held_out_rows(spark, sf001):
