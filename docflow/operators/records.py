@@ -57,17 +57,25 @@ def record_field_maps(paired: DataFrame) -> DataFrame:
     return with_first_values(docs).select("path", "filename", "fields", F.size("fields").cast("int").alias("n_fields"))
 
 
-def _source_fields(paired: DataFrame) -> DataFrame:
-    sources = frames.keep_rows(paired.select("path", "filename", "pairs"), F.col("filename") != "")
-    return sources.select("path", frames.explode_structs(F.transform("pairs", lambda p: F.struct(p["field"].alias("field")))))
+def _source_fields(paired: DataFrame, name=lambda field: field) -> DataFrame:
+    """``name, field, n_documents, n_pairs``: a row for every pair of the '.pdf' sources, and one for
+    every name in a document. Summed by name they count pairs and documents, so no path is shuffled."""
+    sources = frames.keep_rows(paired.select("filename", "pairs"), F.col("filename") != "")
+
+    def row(named, field, documents: int):
+        return F.struct(named.alias("name"), field.alias("field"), F.lit(documents).alias("n_documents"), F.lit(1 - documents).alias("n_pairs"))
+
+    pairs = F.transform("pairs", lambda p: row(name(p["field"]), p["field"], 0))
+    names = F.transform(F.array_distinct(F.transform("pairs", lambda p: name(p["field"]))), lambda n: row(n, F.lit(None).cast("string"), 1))
+    return sources.select(frames.explode_structs(F.concat(pairs, names)))
 
 
 def distinct_fields(paired: DataFrame) -> DataFrame:
-    """Field names of '.pdf' sources, sorted, with document and pair counts."""
+    """Field names of '.pdf' sources, sorted, with document and pair counts; one row of ``paired`` is one document."""
     return (
         _source_fields(paired)
-        .groupBy("field")
-        .agg(F.count_distinct("path").alias("n_documents"), F.count(F.lit(1)).alias("n_pairs"))
+        .groupBy(F.col("name").alias("field"))
+        .agg(F.sum("n_documents").alias("n_documents"), F.sum("n_pairs").alias("n_pairs"))
         .orderBy("field")
     )
 
@@ -75,9 +83,9 @@ def distinct_fields(paired: DataFrame) -> DataFrame:
 def field_name_clashes(paired: DataFrame) -> DataFrame:
     """Field names that collide as columns: spellings differing only in case, or 'filename'."""
     return (
-        _source_fields(paired)
-        .groupBy(F.lower("field").alias("field_lower"))
-        .agg(F.array_sort(F.collect_set("field")).alias("spellings"), F.count_distinct("path").alias("n_documents"))
+        _source_fields(paired, F.lower)
+        .groupBy(F.col("name").alias("field_lower"))
+        .agg(F.array_sort(F.collect_set("field")).alias("spellings"), F.sum("n_documents").alias("n_documents"))
         .filter((F.size("spellings") >= 2) | (F.col("field_lower") == "filename"))
     )
 
@@ -150,7 +158,7 @@ def stage_counts(paired: DataFrame, ledger: DataFrame, outputs: DataFrame) -> Da
     docs_long = doc_counts.select(
         F.explode(F.array(*[F.struct(F.lit(s).alias("stage"), F.coalesce(F.col(s), F.lit(0)).cast("bigint").alias("n")) for s in stages])).alias("s")
     ).select("s.*")
-    fields = _source_fields(paired).select("field").distinct().agg(F.count(F.lit(1)).alias("n")).select(F.lit("fields").alias("stage"), "n")
+    fields = _source_fields(paired).select("name").distinct().agg(F.count(F.lit(1)).alias("n")).select(F.lit("fields").alias("stage"), "n")
     ledger_n = ledger.agg(F.count(F.lit(1)).alias("n")).select(F.lit("ledger_rows").alias("stage"), "n")
     outputs_n = outputs.agg(F.count(F.lit(1)).alias("n")).select(F.lit("output_files").alias("stage"), "n")
     return docs_long.unionByName(fields).unionByName(ledger_n).unionByName(outputs_n)
