@@ -182,6 +182,14 @@ def test_repeated_bytes_match_a_plain_scan(spark, odd_texts):
     assert Counter(tuple(r) for r in rows) == expected
 
 
+def test_repeats_in_very_long_texts_and_none_in_empty_tables(spark):
+    long = invented(21, 250_000)
+    assert len(long) > repeated_text.PIECE_BYTES
+    rows = repeated_text.remove_repeats(make_docs(spark, [(1, long), (2, "QRSTUV " + long), (3, "short")])).orderBy("doc_id").collect()
+    assert [(r.n_removed, r.n_spans, bytes(r.kept)[:7]) for r in rows] == [(0, 0, long[:7].encode()), (len(long), 1, b"QRSTUV "), (0, 0, b"short")]
+    assert repeated_text.remove_repeats(make_docs(spark, [])).count() == 0
+
+
 def test_windows_of_several_suffix_arrays_are_merged():
     rng = random.Random(3)
     common = bytes(rng.choice(b"ab") for _ in range(70))
