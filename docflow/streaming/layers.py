@@ -65,10 +65,15 @@ def flat_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
     )
 
 
-def listing_stream(spark: SparkSession, table_location: str, schema: str, max_files_per_trigger: int = 1) -> DataFrame:
+def listing_stream(spark: SparkSession, table_location: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet listing of the output folder (one row per file) read as a stream.
-    ``table_location`` may be a folder of Parquet files or a single file."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    ``table_location`` may be a folder of Parquet files or a single file.
+
+    Unless limited, one batch takes everything that has arrived: every batch looks up its keys
+    in the tables it feeds, so many small batches would read those tables over and over."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     location = table_location.rstrip("/")
     if location.endswith(".parquet"):
         # A one-name glob: the file source then lists the parent folder instead of

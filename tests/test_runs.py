@@ -171,6 +171,19 @@ def test_streams_load_each_file_once(spark, run_dir):
     assert sorted(r.worker for r in spark.read.parquet(tables.silver).collect()) == ["W1", "W2", "W3"]
 
 
+def test_stream_takes_all_arrived_listing_files_in_one_batch(spark, run_dir):
+    landing = f"{run_dir}/landing"
+    for i in range(4):
+        exports_frame(spark, [_flat(i, f"W{i}", "8")]).coalesce(1).write.mode("append").parquet(landing)
+    tables = runs.LayerTables(f"{run_dir}/t")
+    schema = "path string, modification_time timestamp, length bigint, payload string"
+    layers.run_bronze_stream(layers.listing_stream(spark, landing, schema), tables, f"{run_dir}/cp-b")
+    layers.run_silver_stream(spark, tables, f"{run_dir}/cp-s", f"{run_dir}/ws")
+    for checkpoint in ("cp-b", "cp-s"):
+        assert [n for n in os.listdir(_local(f"{run_dir}/{checkpoint}/commits")) if n.isdigit()] == ["0"]
+    assert sorted(r.worker for r in spark.read.parquet(tables.silver).collect()) == ["W0", "W1", "W2", "W3"]
+
+
 def test_flat_file_folder_streams_into_bronze(spark, run_dir):
     local = _local(f"{run_dir}/landing-files")
     os.makedirs(local)
