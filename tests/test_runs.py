@@ -184,6 +184,18 @@ def test_stream_takes_all_arrived_listing_files_in_one_batch(spark, run_dir):
     assert sorted(r.worker for r in spark.read.parquet(tables.silver).collect()) == ["W0", "W1", "W2", "W3"]
 
 
+def test_restarted_bronze_stream_takes_new_files_in_one_batch(spark, run_dir):
+    landing, tables = f"{run_dir}/landing", runs.LayerTables(f"{run_dir}/t")
+    schema = "path string, modification_time timestamp, length bigint, payload string"
+    for first in (0, 3):
+        # The second run finds three more files, one of them listed before.
+        for i in range(first, first + 3):
+            exports_frame(spark, [_flat(max(i - first // 3, 0), "W", "8")]).coalesce(1).write.mode("append").parquet(landing)
+        layers.run_bronze_stream(layers.listing_stream(spark, landing, schema), tables, f"{run_dir}/cp")
+    assert sorted(n for n in os.listdir(_local(f"{run_dir}/cp/commits")) if n.isdigit()) == ["0", "1"]
+    assert spark.read.parquet(tables.bronze).count() == 5
+
+
 def test_flat_file_folder_streams_into_bronze(spark, run_dir):
     local = _local(f"{run_dir}/landing-files")
     os.makedirs(local)
