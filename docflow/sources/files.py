@@ -3,8 +3,9 @@
 Writing runs on the executors through ``mapInPandas``: each task writes its rows'
 payloads with a ``pyarrow`` file system (local disk, HDFS or an object store,
 chosen by the folder's URI), first under a temporary name and then moved into
-place, so a retried or lost task never leaves a partial file behind. The write is
-idempotent per name, which is what makes task retries and job restarts safe.
+place, so a retried or lost task never leaves a partial file behind. Each task has a
+hidden folder of its own for that: tasks creating files in one folder wait for each other.
+The write is idempotent per name, which is what makes task retries and job restarts safe.
 """
 
 from __future__ import annotations
@@ -45,23 +46,26 @@ def _file_writer(folder: str):
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fs, root = _filesystem(folder)
-        fs.create_dir(root, recursive=True)
-        for batch in batches:
-            out = []
-            for name, path, payload in zip(batch["output_file_name"], batch["path"], batch["payload"]):
-                data = ("" if payload is None else payload).encode("utf-8")
-                try:
-                    if not name or "/" in name:
-                        raise ValueError(f"invalid output file name: {name!r}")
-                    final = f"{root.rstrip('/')}/{name}"
-                    tmp = f"{root.rstrip('/')}/.{name}.{uuid.uuid4().hex}.tmp"
-                    with fs.open_output_stream(tmp) as stream:
-                        stream.write(data)
-                    fs.move(tmp, final)
-                    out.append((name, path, len(data), True, None))
-                except Exception as exc:
-                    out.append((name, path, len(data), False, f"{type(exc).__name__}: {exc}"[:ERROR_MESSAGE_LIMIT]))
-            yield pd.DataFrame(out, columns=["output_file_name", "path", "n_bytes", "written", "error"])
+        root = root.rstrip("/")
+        own = f"{root}/.writing-{uuid.uuid4().hex}"
+        fs.create_dir(own, recursive=True)
+        try:
+            for batch in batches:
+                out = []
+                for name, path, payload in zip(batch["output_file_name"], batch["path"], batch["payload"]):
+                    data = ("" if payload is None else payload).encode("utf-8")
+                    try:
+                        if not name or "/" in name:
+                            raise ValueError(f"invalid output file name: {name!r}")
+                        with fs.open_output_stream(f"{own}/file") as stream:
+                            stream.write(data)
+                        fs.move(f"{own}/file", f"{root}/{name}")
+                        out.append((name, path, len(data), True, None))
+                    except Exception as exc:
+                        out.append((name, path, len(data), False, f"{type(exc).__name__}: {exc}"[:ERROR_MESSAGE_LIMIT]))
+                yield pd.DataFrame(out, columns=["output_file_name", "path", "n_bytes", "written", "error"])
+        finally:
+            fs.delete_dir(own)
 
     return write
 

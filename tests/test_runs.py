@@ -80,6 +80,16 @@ def test_write_named_files_keeps_greatest_path(spark, run_dir):
     assert sorted(os.listdir(out)) == ["m.csv", "n.csv"]
 
 
+def test_failed_write_leaves_nothing_in_the_folder(spark, run_dir):
+    """A folder in the place of one file: its move fails, the others are written."""
+    out = _local(f"{run_dir}/o")
+    os.makedirs(f"{out}/n.csv/inner")
+    rows = spark.createDataFrame([("a", "n.csv", "x"), ("b", "m.csv", "y"), ("c", "l.csv", None)], "path string, output_file_name string, payload string")
+    assert {r.output_file_name: r.written for r in files.write_named_files(rows, f"{run_dir}/o").collect()} == {"n.csv": False, "m.csv": True, "l.csv": True}
+    assert sorted(os.listdir(out)) == ["l.csv", "m.csv", "n.csv"] and os.listdir(f"{out}/n.csv") == ["inner"]
+    assert open(f"{out}/m.csv").read() == "y" and open(f"{out}/l.csv").read() == ""
+
+
 def test_incremental_run_is_restartable(spark, run_dir):
     docs = _docs(spark)
     location = f"{run_dir}/ledger"
