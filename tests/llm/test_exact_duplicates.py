@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+import zipfile
 from collections import defaultdict
+from pathlib import Path
 
-from docflow.llm.exact_duplicates import exact_duplicates
+from docflow.llm.exact_duplicates import RESERVE, exact_duplicates, remember
 from docflow.session import new_run_dir
+from docflow.streaming.layers import listing_stream
 
 SCHEMA = "doc_id long, text string, n long, row string, digest string, keep string"
 TEXTS = ["Some Text", "some text", "SOME TEXT ", None, "", "É", "é", "x" * 300_000, "X" * 300_000, "some text", "a\x00b", "other"]
@@ -63,3 +66,13 @@ def test_one_row_stays_whatever_the_ids(spark):
 
 def test_empty_table(spark):
     assert exact_duplicates(spark, written(spark, [])).collect() == []
+
+
+def test_state_reserves_no_disk_ahead_of_need(spark):
+    folder, before = new_run_dir(spark, "memory"), spark.conf.get(RESERVE, None)
+    stream = listing_stream(spark, written(spark, [(1, "one"), (2, "ONE")]), "doc_id long, text string")
+    assert [r["n"] for r in remember(stream, folder).collect()] == [2]
+    assert spark.conf.get(RESERVE, None) == before
+    saved = [zipfile.ZipFile(p) for p in Path(folder.removeprefix("file:")).glob("state/state/0/*/*.zip")]
+    options = [z.read(n).decode() for z in saved for n in z.namelist() if n.startswith("OPTIONS")]
+    assert options and all("allow_fallocate=false" in text for text in options)
