@@ -14,21 +14,26 @@ from collections import Counter, defaultdict
 from contextlib import nullcontext
 from decimal import MAX_EMAX, MIN_EMIN, Context, Decimal, localcontext
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docflow.llm.common import documents, sampled, stored
-from docflow.llm.pieces import automaton, built_once, default_model, load_pieces, words_of
+from docflow.llm.pieces import WORD_START, automaton, built_once, default_model, load_pieces, words_of
 
 # About this many labelled documents of each language are fitted on.
 SAMPLE = 1_000
 ROUNDS = 2
 # Probability of a character that no piece covers.
 UNKNOWN = 1e-9
+# Words whose probabilities a worker keeps for later texts.
 REMEMBERED = 1 << 20
+# Texts are scored together up to this many characters, and new words up to this many.
+TEXT_BLOCK = 1 << 20
+WORD_BLOCK = 1 << 14
 # Products over words of up to this many characters stay above the smallest float; those over
 # longer ones are decimals, whose exponents have room for any word.
 FLOAT_LENGTH = 30
@@ -78,6 +83,94 @@ def log_probabilities(found, word: str, n: int, reach: int) -> tuple[float, ...]
         return tuple(float(s.ln()) for s in _forward(found, word, n, reach)[0][-1])
 
 
+class WordLogs:
+    """The logarithms of words' summed probabilities in each of ``n`` languages, given the
+    probabilities of all pieces. What was computed for a word is kept for later texts."""
+
+    def __init__(self, chances: dict[str, list[float]], n: int):
+        self.n = n
+        self.reach = max(map(len, chances))
+        self.lengths = np.array([len(p) for p in chances])
+        self.chances = np.array(list(chances.values()))
+        self.numbered = automaton({p: i for i, p in enumerate(chances)})
+        self.found = automaton({p: (len(p), p, c) for p, c in chances.items()})
+        self.forget()
+
+    def forget(self) -> None:
+        self.logs = np.zeros((self.n, 0))
+        # A new word gets the next number.
+        self.numbers = defaultdict()
+        self.numbers.default_factory = self.numbers.__len__
+
+    def totals(self, texts: list[str]) -> np.ndarray:
+        """For each language a row with the sums over the words of every text; each has a word."""
+        if len(self.numbers) > REMEMBERED:
+            self.forget()
+        known = len(self.numbers)
+        numbers, starts = [], [0]
+        for text in texts:
+            words = text.encode("utf-8", "replace").split()
+            numbers.append(np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words)))
+            starts.append(starts[-1] + len(words))
+        count = len(self.numbers)
+        if count > self.logs.shape[1]:
+            self.logs = np.concatenate([self.logs, np.empty((self.n, 2 * count - self.logs.shape[1]))], axis=1)
+        new = [WORD_START + w.decode() for w in islice(reversed(self.numbers), count - known)][::-1]
+        for start in range(0, len(new), WORD_BLOCK):
+            block = new[start:start + WORD_BLOCK]
+            self.logs[:, known + start:known + start + len(block)] = self.of_words(block).T
+        return np.add.reduceat(self.logs[:, np.concatenate(numbers)], starts[:-1], axis=1)
+
+    def of_words(self, words: list[str]) -> np.ndarray:
+        """A row of logarithms for every word."""
+        logs = np.empty((len(words), self.n))
+        long = np.array([len(w) > FLOAT_LENGTH for w in words])
+        for i in np.flatnonzero(long):
+            logs[i] = log_probabilities(self.found, words[i], self.n, self.reach)
+        if not long.all():
+            logs[~long] = self.of_short_words([w for w in words if len(w) <= FLOAT_LENGTH])
+        return logs
+
+    def of_short_words(self, words: list[str]) -> np.ndarray:
+        """The forward algorithm over many words at once, one place in all of them after the other."""
+        sizes = np.array([len(w) for w in words])
+        starts = np.cumsum(sizes + 1) - sizes - 1
+        # No piece holds a space, so none reaches from one word into the next.
+        matches = np.fromiter(chain.from_iterable(self.numbered.iter(" ".join(words))), np.int64).reshape(-1, 2)
+        ends, pieces = matches[:, 0] + 1, matches[:, 1]
+        lengths = self.lengths[pieces]
+        places = np.arange(len(words) + sizes.sum()) - np.repeat(starts, sizes + 1)
+        # By place in the word, longer pieces first; those of one length end in different words.
+        width = FLOAT_LENGTH + 1
+        keys = (places[ends] * width + FLOAT_LENGTH - lengths).astype(np.int16)
+        order = np.argsort(keys, kind="stable")
+        ends, pieces, lengths = ends[order], pieces[order], lengths[order]
+        edges = np.searchsorted(keys[order], np.arange(width * width + 1))
+
+        sums = np.ones((len(places), self.n))
+        for place in range(1, sizes.max() + 1):
+            at = starts[sizes >= place] + place
+            sums[at] = UNKNOWN * sums[at - 1]
+            for key in range(place * width, (place + 1) * width):
+                group = slice(edges[key], edges[key + 1])
+                if group.start < group.stop:
+                    sums[ends[group]] += sums[ends[group] - lengths[group]] * self.chances[pieces[group]]
+        return np.log(sums[starts + sizes])
+
+
+def _blocks(texts: list[str]):
+    """The texts in order, in lists of about ``TEXT_BLOCK`` characters."""
+    block, size = [], 0
+    for text in texts:
+        block.append(text)
+        size += len(text)
+        if size >= TEXT_BLOCK:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
+
+
 def expected_pieces(found, word: str) -> Counter:
     """How often each piece is expected in the segmentations of a word, for one language."""
     with localcontext(_WIDE) if len(word) > FLOAT_LENGTH else nullcontext():
@@ -143,31 +236,20 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, model_file: str | N
 
     name = uuid.uuid4().hex
 
-    def scorer():
-        languages, chances = model.value
-        found = automaton({p: (len(p), p, c) for p, c in chances.items()})
-
-        reach = max(map(len, chances))
-
-        @lru_cache(REMEMBERED)
-        def logs(word: str) -> tuple[float, ...]:
-            return log_probabilities(found, word, len(languages), reach)
-        return logs
-
     def run(batches):
-        languages, logs = model.value[0], built_once(name, scorer)
-
-        def judge(text: str | None) -> tuple[str, float]:
-            if not languages or not text or not any(map(str.isalpha, text)):
-                return "und", 0.0
-            totals = [math.fsum(c) for c in zip(*map(logs, words_of(text)))]
-            best = max(totals)
-            return languages[totals.index(best)], 1 / sum(math.exp(t - best) for t in totals)
-
+        languages, chances = model.value
+        words = built_once(name, lambda: WordLogs(chances, len(languages))) if languages else None
         for batch in batches:
-            judged = [judge(t.as_py()) for t in batch.column(1)]
-            yield pa.record_batch([batch.column(0), pa.array([j[0] for j in judged], pa.string()), pa.array([j[1] for j in judged], pa.float64())],
-                                  names=["doc_id", "lang_pred", "score"])
+            texts = batch.column(1).to_pylist()
+            judged = [i for i, text in enumerate(texts) if languages and text and any(map(str.isalpha, text))]
+            found, scores = ["und"] * len(texts), np.zeros(len(texts))
+            if judged:
+                totals = np.concatenate([words.totals(block) for block in _blocks([texts[i] for i in judged])], axis=1)
+                best = totals.argmax(axis=0)
+                scores[judged] = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
+                for i, k in zip(judged, best):
+                    found[i] = languages[k]
+            yield pa.record_batch([batch.column(0), pa.array(found, pa.string()), pa.array(scores)], names=["doc_id", "lang_pred", "score"])
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, lang_pred string, score double")
 
 

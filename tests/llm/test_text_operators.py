@@ -228,6 +228,19 @@ def test_long_words_are_summed_whole(spark):
     assert {r.doc_id: r.lang_pred for r in language_id.identify_languages(texts, texts).collect()} == {1: "en", 2: "de"}
 
 
+def test_words_scored_together_are_summed_as_alone():
+    dice = random.Random(8)
+    chances = {p: [dice.random() / 9 for _ in range(3)] for p in ("▁", "a", "b", "é", "ab", "ba", "aba", "▁a", "▁ab", "bbbb")}
+    found = automaton({p: (len(p), p, c) for p, c in chances.items()})
+    # Made-up words, some longer than a float allows, some with characters that no piece has.
+    texts = [" ".join("".join(dice.choices("abéx", k=dice.choice((1, 2, 5, 28, 29, 30, 90)))) for _ in range(n)) for n in (1, 40, 7, 300)]
+    scorer = language_id.WordLogs(chances, 3)
+    for block in (texts, texts[::-1] + ["\t ab\n", "ab " * 1000]):
+        for text, totals in zip(block, scorer.totals(block).T):
+            expected = zip(*[language_id.log_probabilities(found, f"▁{w}", 3, 4) for w in text.split()])
+            assert totals == pytest.approx([math.fsum(e) for e in expected], rel=1e-12)
+
+
 def test_toxicity_on_held_out_rows(spark, data_root):
     folder = f"{data_root}/sf0.1"
     scores = toxicity.document_toxicity(spark, folder).filter("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
