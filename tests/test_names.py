@@ -59,3 +59,9 @@ def test_record_names_keep_spaces_and_percent(spark):
     docs = docs_frame(spark, [("a b 100%.pdf", decoder_text()), ("UP.PDF", decoder_text()), ("n.txt", decoder_text())])
     got = sorted(r.filename for r in docs.select(names.record_name("path").alias("filename")).collect())
     assert got == ["", "", "a b 100%.pdf"]
+
+
+def test_base_name_is_what_follows_the_last_slash(spark):
+    paths = ["/in/a b%20.pdf", "a.pdf", "/in/", "", "/in/a\n", "/in/a\n.pdf", "/in\n/é.pdf", None]
+    rows = spark.createDataFrame([(p,) for p in paths], "path string").select("path", names.base_name("path").alias("name")).collect()
+    assert [r["name"] for r in rows] == [p if p is None else p.rsplit("/", 1)[-1] for p in paths]
