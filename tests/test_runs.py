@@ -12,7 +12,7 @@ import xml.etree.ElementTree as ET
 import pytest
 from pyspark.sql import functions as F
 
-from docflow.operators import documents, ledger, records
+from docflow.operators import documents, export, ledger, records
 from docflow.plans import runs
 from docflow.session import new_run_dir
 from docflow.sources import files
@@ -116,6 +116,18 @@ def test_incremental_run_is_restartable(spark, run_dir):
     assert ledger.read_ledger(spark, location).count() == 2 + 5 + 1
 
 
+def test_mixed_formats_render_as_each_format_alone(spark):
+    """The rare formats are kept out of the code compiled for all records, and their text stays the same."""
+    recs = spark.createDataFrame([(f"/d/{i}.pdf", f"{i}.pdf", {"Site": 'R&D "1" <2>', f"Field {i}": "x"}) for i in range(6)],
+                                 "path string, filename string, fields map<string,string>")
+    rows = export.export_rows(recs)
+    assert "lambdafunction" in rows._jdf.queryExecution().optimizedPlan().toString()
+    alone = {fmt: {r.path: r.payload for r in export.render_as(recs, fmt).collect()} for fmt in ("json", "xml", "csv")}
+    got = rows.orderBy("path").collect()
+    assert [r.output_file_format for r in got] == ["json", "json", "xml", "xml", "csv", "csv"]
+    assert all(r.payload == alone[r.output_file_format][r.path] for r in got)
+
+
 def test_ledger_schema_is_enforced(spark, run_dir):
     location = f"{run_dir}/ledger"
     assert ledger.ensure_ledger(spark, location).count() == 0
