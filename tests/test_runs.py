@@ -116,6 +116,16 @@ def test_incremental_run_is_restartable(spark, run_dir):
     assert ledger.read_ledger(spark, location).count() == 2 + 5 + 1
 
 
+def test_an_export_stores_records_without_their_layout(spark, run_dir):
+    """What an export reads again and again holds no markup, and the same records as the pairs give."""
+    docs = _docs(spark)
+    read = runs.stored_records(docs, run_dir)
+    assert read.columns == ["path", "filename", "decode_error", "parse_error", "fields", "n_pairs"]
+    assert read.count() == docs.count()
+    expected = records.extract_records(runs.stored_pairs(docs, run_dir)).orderBy("path").collect()
+    assert expected and records.found_records(read).orderBy("path").collect() == expected
+
+
 def test_mixed_formats_render_as_each_format_alone(spark):
     """The rare formats are kept out of the code compiled for all records, and their text stays the same."""
     recs = spark.createDataFrame([(f"/d/{i}.pdf", f"{i}.pdf", {"Site": 'R&D "1" <2>', f"Field {i}": "x"}) for i in range(6)],
