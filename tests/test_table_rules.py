@@ -109,3 +109,11 @@ def test_html_pages_read_as_one_element(spark):
          (2, None), (3, "<p>nothing</p>")], "page_id bigint, html string")
     got = [(r.page_id, r.pair_pos, r.field, r.value) for r in tables.html_page_pairs(pages).collect()]
     assert got == [(1, 0, "A", "1"), (1, 1, "B", "2")]
+
+
+def test_cells_lose_every_kind_of_outer_white_space(spark):
+    """Trimming removes exactly the characters that the expression for white space matches."""
+    chars = [chr(i) for i in range(1, 0x3100)]
+    df = spark.createDataFrame([(f"{c}a{c}b{c}",) for c in chars if c != "<"], "c string")
+    assert df.filter(html.clean_cell("c") != F.regexp_replace("c", html.EDGE_SPACE_PATTERN, "")).count() == 0
+    assert df.filter(F.length(html.clean_cell("c")) == 3).count() == len(html.EDGE_SPACE)
