@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from docflow.functions import html
 from docflow.operators import documents, records, tables
+from docflow.sources import tables as tables_
 from tests.helpers import decoder_text, docs_frame
 
 
@@ -117,3 +118,23 @@ def test_cells_lose_every_kind_of_outer_white_space(spark):
     df = spark.createDataFrame([(f"{c}a{c}b{c}",) for c in chars if c != "<"], "c string")
     assert df.filter(html.clean_cell("c") != F.regexp_replace("c", html.EDGE_SPACE_PATTERN, "")).count() == 0
     assert df.filter(F.length(html.clean_cell("c")) == 3).count() == len(html.EDGE_SPACE)
+
+
+def test_records_read_in_one_go_equal_those_of_the_single_steps(spark, sf001, odd):
+    # Made-up markup: unclosed rows, blank headers, nested tags, a repeated field, no table at all.
+    rows = ["<tr><th>A</th><th></th><th>B</th><td>1</td><td>2</td><td>3</td></tr>", "<tr><th> M </th><th> </th><th><b>T</b></th></tr>",
+            "<tr><td>8</td><td></td><td>7</td></tr>", "<tr class='x'>\n<td>9</td><td>8</td></tr>", "<tr><td>A</td><td>again</td></tr>",
+            "<tr><th></th><td></td></tr>", "<tr><td>1</td><td>2</td><td>3</td></tr>", "<tr <td>a</td></tr><td>b</td></tr>",
+            "<tr><td>\U0001f600</td><td>￮</td></tr>", "<tr><td>open</td><td>row"]
+    texts = [decoder_text(("table", "<table>" + "".join(rows[i:i + n])), ("text", "<table>" + rows[4]), ("table", rows[4]), ("table", None))
+             for i in range(len(rows)) for n in range(1, len(rows) - i + 1)]
+    made = docs_frame(spark, [(f"{i}.pdf", t) for i, t in enumerate(texts)] + [("a.txt", texts[-1]), ("b.pdf", "{"), ("c.pdf", None, "unreadable")])
+
+    def content(df):
+        return sorted(((r["path"] or "", list(r["fields"].items()), r["n_pairs"]) for r in df.collect()), key=str)
+
+    for docs in (made, tables_.timesheet_docs(spark, sf001), tables_.timesheet_docs(spark, odd)):
+        stepwise = records.extract_records(documents.document_pairs(docs)).select("path", "fields", "n_pairs")
+        at_once = records.read_records(docs)
+        assert at_once.count() == docs.count()
+        assert content(records.found_records(at_once)) == content(stepwise) != []
